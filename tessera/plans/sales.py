@@ -244,3 +244,81 @@ FROM (SELECT e.*, row_number() OVER (PARTITION BY e.transaction_id
       WHERE e.transaction_id IS NOT NULL)
 WHERE rn = 1
 """
+
+
+# ---- the whole ETL and the kept transactions table -----------------------------------------
+
+SALES_DB = "sales_db"
+
+REGION_VIEW_SQL = """
+CREATE OR REPLACE VIEW `{db}`.sales_by_region AS
+SELECT region, count(1) AS num_transactions, sum(quantity) AS total_quantity,
+       CAST(round(sum(final_amount), 2) AS decimal(38,2)) AS total_revenue
+FROM `{db}`.transactions GROUP BY region
+ORDER BY total_revenue DESC NULLS LAST, region ASC NULLS LAST
+"""
+
+PRODUCT_VIEW_SQL = """
+CREATE OR REPLACE VIEW `{db}`.sales_by_product AS
+SELECT product, category, count(1) AS num_sales, sum(quantity) AS total_units,
+       CAST(round(sum(final_amount), 2) AS decimal(38,2)) AS total_revenue
+FROM `{db}`.transactions GROUP BY product, category
+ORDER BY total_revenue DESC NULLS LAST, product ASC NULLS LAST, category ASC NULLS LAST
+"""
+
+
+def run_etl_job(spark: SparkSession, feed: DataFrame, database: str = SALES_DB) -> DataFrame:
+    """Feed → validate → enrich → replace ``<db>.transactions`` → publish the two report views.
+
+    Lines that are not a JSON object go to ``<db>.rejected_lines``, never to the table.
+    Rerunning replaces the table and the views, so nothing is doubled.
+    """
+    from tessera.plans.warehouse import create_database, replace_table
+
+    create_database(spark, database)
+    replace_table(feed_rejects(feed), f"`{database}`.rejected_lines")
+    replace_table(enrich(parse_feed(feed)), f"`{database}`.transactions")
+    spark.sql(REGION_VIEW_SQL.format(db=database))
+    spark.sql(PRODUCT_VIEW_SQL.format(db=database))
+    return spark.table(f"`{database}`.transactions")
+
+
+def run_etl(spark: SparkSession, folder: str) -> DataFrame:
+    feed = spark.read.schema(FEED_SCHEMA).parquet(f"{folder.rstrip('/')}/sales_feed.parquet")
+    return run_etl_job(spark, feed)
+
+
+def _latest_version(spark: SparkSession, table_path: str) -> int | None:
+    """Number of the newest complete version folder ``v=<n>`` of a kept table, if any."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    versions = [int(s.getPath().getName()[2:]) for s in fs.listStatus(path)
+                if s.getPath().getName().startswith("v=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    return max(versions) if versions else None
+
+
+def merge_latest_job(spark: SparkSession, feed: DataFrame, table_path: str) -> DataFrame:
+    """Merge the feed into the kept transactions table at ``table_path``, newest version wins.
+
+    Each merge writes a new version folder from the previous version plus the feed, so the
+    old version stays readable while the new one is written and a failed run leaves no
+    partial state.  Merging the same lines again, or in any order, gives the same table.
+    """
+    incoming = enrich(parse_feed(feed), keep_arrival=True)
+    current = _latest_version(spark, table_path)
+    merged = incoming
+    if current is not None:
+        merged = spark.read.parquet(f"{table_path}/v={current}").select(*incoming.columns).unionByName(incoming)
+    target = f"{table_path}/v={0 if current is None else current + 1}"
+    latest_by_transaction(merged).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select(*ENRICHED_COLUMNS)
+
+
+def run_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
+    from tessera.session import run_folder
+
+    return merge_latest_job(spark, read_feed(spark, folder), f"{run_folder(spark, 'transactions')}/kept")
