@@ -46,23 +46,30 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per line, keyed by ``line_id``; invalid lines have only ``is_valid`` false.
 
     ``keep`` names input columns to carry along (the rejects keep ``server`` and ``line``).
-    A single projection over the scan: no shuffle.
+    Only projections over the scan, fused into one code-generated stage: no shuffle.
     """
-    matched = F.col("line").rlike(LOG_LINE)
-    parts = F.split(F.regexp_replace(F.col("line"), LOG_LINE, _REPLACEMENT), " ")
-    fields = lines.select(
-        "line_id", *keep, F.coalesce(matched, F.lit(False)).alias("_match"),
-        *[F.when(matched, parts.getItem(i)).alias(f"_{name}") for i, name in enumerate(LOG_FIELDS)])
+    # The captured fields are computed once per line into an array; picking them apart in a
+    # second projection keeps the optimizer from re-running the regex for every field.
+    captured = lines.select(
+        "line_id", *keep,
+        F.coalesce(F.col("line").rlike(LOG_LINE), F.lit(False)).alias("_match"),
+        F.split(F.regexp_replace(F.col("line"), LOG_LINE, _REPLACEMENT), " ").alias("_parts"))
+    fields = captured.select(
+        "line_id", *keep, "_match",
+        *[F.when(F.col("_match"), F.col("_parts").getItem(i)).alias(f"_{name}")
+          for i, name in enumerate(LOG_FIELDS)])
     c = {name: F.col(f"_{name}") for name in LOG_FIELDS}
-    day = F.try_to_date(F.concat_ws("/", c["dd"], c["mon"], c["yyyy"]), "dd/MMM/yyyy")
     hh, mi, ss = (c[n].cast("int") for n in ("hh", "mi", "ss"))
     off_h, off_m = c["off_h"].cast("int"), c["off_m"].cast("int")
     clock_ok = (hh < 24) & (mi < 60) & (ss < 60) & (off_h < 24) & (off_m < 60)
     offset_s = F.when(c["sign"] == "-", -1).otherwise(1) * (off_h * 3600 + off_m * 60)
-    local_s = F.unix_date(day).cast("bigint") * 86400 + hh * 3600 + mi * 60 + ss
-    valid = F.col("_match") & day.isNotNull() & clock_ok
+    checked = fields.withColumn(
+        "_day", F.try_to_date(F.concat_ws("/", c["dd"], c["mon"], c["yyyy"]), "dd/MMM/yyyy")
+    ).withColumn("_valid", F.coalesce(F.col("_match") & F.col("_day").isNotNull() & clock_ok, F.lit(False)))
+    valid = F.col("_valid")
+    local_s = F.unix_date(F.col("_day")).cast("bigint") * 86400 + hh * 3600 + mi * 60 + ss
     size = F.when(c["size"] != "-", c["size"].try_cast("bigint"))
-    return fields.select(
+    return checked.select(
         "line_id",
         F.when(valid, c["ip"]).alias("ip"),
         F.when(valid, F.timestamp_micros((local_s - offset_s) * MICROS_PER_SECOND)).alias("ts"),
@@ -72,7 +79,7 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.when(valid, c["protocol"]).alias("protocol"),
         F.when(valid, c["status"].cast("int")).alias("status"),
         F.when(valid, size).alias("size"),
-        F.coalesce(valid, F.lit(False)).alias("is_valid"),
+        valid.alias("is_valid"),
         *keep,
     )
 
