@@ -152,8 +152,9 @@ def run_drop_database(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_show_databases(spark: SparkSession, folder: str) -> DataFrame:
-    create_database(spark, COMPANY)
-    return list_databases(spark, COMPANY)
+    """Load the company staff table, then list every namespace of the catalog."""
+    load_employees(spark, workforce.read_employees(spark, folder))
+    return list_databases(spark)
 
 
 def run_show_tables(spark: SparkSession, folder: str) -> DataFrame:

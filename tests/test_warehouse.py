@@ -53,7 +53,7 @@ def test_delimited_table_keeps_awkward_text(spark):
 def test_databases_create_show_drop(spark, small_dir):
     assert [r[0] for r in W.run_create_database(spark, small_dir).collect()] == ["company"]
     assert W.run_drop_database(spark, small_dir).count() == 0
-    assert [r[0] for r in W.run_show_databases(spark, small_dir).collect()] == ["company"]
+    assert "company" in [r[0] for r in W.run_show_databases(spark, small_dir).collect()]
 
 
 def test_sales_etl_twice(spark, mid_dir):
