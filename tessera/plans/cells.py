@@ -51,13 +51,13 @@ def apply_job(spark: SparkSession, store: DataFrame, changes: DataFrame, catalog
               output_folder: str, version: int = 1) -> DataFrame:
     """Write the state after ``changes`` as table version ``version`` and the refused puts apart.
 
-    The store itself is never written; each version is a new folder, so readers of the
-    previous version are undisturbed and a rerun rewrites the same version identically.
+    The store itself is never written; each version is a new folder (an existing one is an
+    error, never overwritten), so readers of the previous version are undisturbed.
     """
     declared = C.declared_families(catalog)
-    C.refused_puts(changes, declared).write.mode("overwrite").parquet(f"{output_folder}/refused/v={version}")
+    C.refused_puts(changes, declared).write.parquet(f"{output_folder}/refused/v={version}")
     path = f"{output_folder}/cells/v={version}"
-    C.apply_changes(store, changes, declared).write.mode("overwrite").parquet(path)
+    C.apply_changes(store, changes, declared).write.parquet(path)
     return spark.read.parquet(path).select(*C.CELL_COLUMNS)
 
 

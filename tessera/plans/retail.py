@@ -79,10 +79,10 @@ def run_load_job(spark: SparkSession, csv_path: str, output_folder: str) -> Data
     """The whole retail job: load the CSV, show schema and ten rows, write the four answers.
 
     The CSV is parsed once into Parquet; the answers read the Parquet copy.  Returns the
-    loaded rows.
+    loaded rows.  ``output_folder`` must not hold an earlier run's output.
     """
     loaded_path = f"{output_folder}/sales"
-    load_csv(spark, csv_path).write.mode("overwrite").parquet(loaded_path)
+    load_csv(spark, csv_path).write.parquet(loaded_path)
     sales = spark.read.parquet(loaded_path)
     sales.printSchema()
     preview(sales).show(PREVIEW_ROWS, truncate=False)
@@ -93,7 +93,7 @@ def run_load_job(spark: SparkSession, csv_path: str, output_folder: str) -> Data
         "best_city": best_city(sales),
     }
     for name, df in answers.items():
-        df.write.mode("overwrite").parquet(f"{output_folder}/{name}")
+        df.write.parquet(f"{output_folder}/{name}")
     return sales
 
 

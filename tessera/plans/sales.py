@@ -301,6 +301,18 @@ def _latest_version(spark: SparkSession, table_path: str) -> int | None:
     return max(versions) if versions else None
 
 
+def _next_version_number(spark: SparkSession, table_path: str) -> int:
+    """One above every version folder present, complete or not, so no folder is reused."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return 0
+    numbers = [int(s.getPath().getName()[2:]) for s in fs.listStatus(path)
+               if s.getPath().getName().startswith("v=")]
+    return max(numbers) + 1 if numbers else 0
+
+
 def merge_latest_job(spark: SparkSession, feed: DataFrame, table_path: str) -> DataFrame:
     """Merge the feed into the kept transactions table at ``table_path``, newest version wins.
 
@@ -313,8 +325,8 @@ def merge_latest_job(spark: SparkSession, feed: DataFrame, table_path: str) -> D
     merged = incoming
     if current is not None:
         merged = spark.read.parquet(f"{table_path}/v={current}").select(*incoming.columns).unionByName(incoming)
-    target = f"{table_path}/v={0 if current is None else current + 1}"
-    latest_by_transaction(merged).write.mode("overwrite").parquet(target)
+    target = f"{table_path}/v={_next_version_number(spark, table_path)}"
+    latest_by_transaction(merged).write.parquet(target)
     return spark.read.parquet(target).select(*ENRICHED_COLUMNS)
 
 

@@ -156,8 +156,8 @@ def report_table(parsed: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def write_requests(parsed: DataFrame, path: str) -> None:
-    """Write the typed request table as Parquet, replacing what this job wrote there before."""
-    parsed.write.mode("overwrite").parquet(path)
+    """Write the typed request table as Parquet to a new folder."""
+    parsed.write.parquet(path)
 
 
 def run_parse_job(spark: SparkSession, lines: DataFrame, output_path: str) -> DataFrame:
@@ -173,10 +173,10 @@ def run_report_job(spark: SparkSession, lines: DataFrame, output_folder: str, k:
     single time and the report plans start from a short lineage.
     """
     parsed_path = f"{output_folder}/requests"
-    parse_lines(lines, keep=("server", "line")).write.mode("overwrite").parquet(parsed_path)
+    parse_lines(lines, keep=("server", "line")).write.parquet(parsed_path)
     stored = spark.read.parquet(parsed_path)
     stored.where(~F.col("is_valid")).select("line_id", "server", "line") \
-        .write.mode("overwrite").parquet(f"{output_folder}/rejected")
+        .write.parquet(f"{output_folder}/rejected")
     parsed = stored.select(*PARSED_COLUMNS)
     reports = {
         "total": total_requests(parsed),
@@ -186,7 +186,7 @@ def run_report_job(spark: SparkSession, lines: DataFrame, output_folder: str, k:
         "top_pages": top_pages(parsed, k),
     }
     for name, df in reports.items():
-        df.write.mode("overwrite").parquet(f"{output_folder}/{name}")
+        df.write.parquet(f"{output_folder}/{name}")
     saved = {name: spark.read.parquet(f"{output_folder}/{name}") for name in reports}
     return (
         saved["total"].select(F.lit("total").alias("report"), F.lit("").alias("item"), "requests")

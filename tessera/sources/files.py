@@ -24,8 +24,8 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as CSV files with a header to a new folder ``path``."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -44,5 +44,5 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_text_lines(df: DataFrame, path: str) -> None:
-    """Write a single string column as lines, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").text(path)
+    """Write a single string column as lines to a new folder ``path``."""
+    df.write.text(path)
