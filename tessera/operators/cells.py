@@ -161,6 +161,34 @@ def scan_families(cells: DataFrame, families: Iterable[str]) -> DataFrame:
     return scan_rows(cells.where(F.col("family").isin(list(families))))
 
 
+def prefix_bounds(prefix: bytes) -> tuple[bytes, bytes | None]:
+    """The key range ``[low, high)`` holding exactly the keys that start with ``prefix``.
+
+    ``high`` is the prefix with trailing 0xFF bytes dropped and its last byte raised by one;
+    None when no key bound exists (an empty or all-0xFF prefix).
+    """
+    high = bytearray(prefix)
+    while high and high[-1] == 0xFF:
+        high.pop()
+    if not high:
+        return bytes(prefix), None
+    high[-1] += 1
+    return bytes(prefix), bytes(high)
+
+
+def scan_prefix(cells: DataFrame, table: str, prefix: bytes) -> DataFrame:
+    """``scan_rows`` over the rows of ``table`` whose key starts with ``prefix``.
+
+    The prefix is written as a byte range, which Parquet can use to skip row groups; a
+    ``startswith`` test on binary keys would not reach the scan.
+    """
+    low, high = prefix_bounds(prefix)
+    cond = (F.col("table_name") == table) & (F.col("row_key") >= F.lit(bytearray(low)))
+    if high is not None:
+        cond = cond & (F.col("row_key") < F.lit(bytearray(high)))
+    return scan_rows(cells.where(cond))
+
+
 def scan_where(cells: DataFrame, table: str, family: str, qualifier: str, value: bytes) -> DataFrame:
     """Whole rows (every family) whose live cell at family:qualifier equals ``value`` exactly."""
     in_table = cells.where(F.col("table_name") == table)

@@ -19,6 +19,7 @@ DEFAULT_KEYS = (b"p1", b"p2", b"p3", b"p10", b"p20", b"p100")
 DEFAULT_FAMILY = "info"
 DEFAULT_COLUMN = "pricing:discount"
 DEFAULT_MATCH = ("info", "category", "Informatique".encode("utf-8"))
+DEFAULT_PREFIX = b"p1"
 CELL_TABLE_SCHEMA = "row_key binary, qualifier string, value binary, seq bigint, family string"
 
 
@@ -189,6 +190,10 @@ def run_scan_family(spark, folder):
     return C.scan_families(live_cells(spark, folder), [DEFAULT_FAMILY])
 
 
+def run_scan_prefix(spark, folder):
+    return C.scan_prefix(live_cells(spark, folder), DEFAULT_TABLE, DEFAULT_PREFIX)
+
+
 def run_scan_where(spark, folder):
     return C.scan_where(live_cells(spark, folder), DEFAULT_TABLE, *DEFAULT_MATCH)
 
@@ -273,6 +278,9 @@ FROM ({cells_sql}) GROUP BY table_name, row_key
 
 SCAN_SQL = _scan_sql(LIVE_SQL)
 SCAN_FAMILY_SQL = _scan_sql(f"SELECT * FROM ({LIVE_SQL}) WHERE family IN ('info')")
+SCAN_PREFIX_SQL = _scan_sql(f"""
+SELECT * FROM ({LIVE_SQL}) WHERE table_name = 'products' AND row_key >= 'p1'::BLOB AND row_key < 'p2'::BLOB
+""")
 SCAN_WHERE_SQL = _scan_sql(f"""
 SELECT l.* FROM ({LIVE_SQL}) l WHERE l.table_name = 'products' AND EXISTS (
   SELECT 1 FROM ({LIVE_SQL}) m WHERE m.table_name = l.table_name AND m.row_key = l.row_key

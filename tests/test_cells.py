@@ -24,6 +24,7 @@ CASES = [
     (P.run_scan, P.SCAN_SQL),
     (P.run_scan_family, P.SCAN_FAMILY_SQL),
     (P.run_scan_where, P.SCAN_WHERE_SQL),
+    (P.run_scan_prefix, P.SCAN_PREFIX_SQL),
     (P.run_map_access, P.MAP_ACCESS_SQL),
 ]
 
@@ -40,6 +41,17 @@ def test_scan_is_in_unsigned_key_order(spark, mid_dir):
     assert keys == sorted(keys)
 
 
+def test_prefix_bounds():
+    assert C.prefix_bounds(b"p1") == (b"p1", b"p2")
+    assert C.prefix_bounds(b"a\xff\xff") == (b"a\xff\xff", b"b")
+    assert C.prefix_bounds(b"\xff") == (b"\xff", None)
+
+
+def test_prefix_range_reaches_the_scan(spark, small_dir):
+    plan = P.run_scan_prefix(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "row_key#" in plan and "0x7032" in plan
+
+
 def test_decode_flags_bad_bytes(spark, mid_dir):
     rows = {(t, bytes(k), f, q): bytes(v) for t, k, f, q, v, _ in duck(mid_dir).execute(P.LIVE_SQL).fetchall()}
     for r in P.run_decode(spark, mid_dir).collect():
