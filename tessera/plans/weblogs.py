@@ -140,8 +140,26 @@ def status_by_utc_hour(parsed: DataFrame) -> DataFrame:
     )
 
 
+def report_counts(parsed: DataFrame) -> DataFrame:
+    """Every report's counts in one pass: a grouping-sets aggregate over the valid requests.
+
+    One scan and one shuffle give (report, item, requests) for the total, each status, each
+    written hour, each address and each page; every grouping set is combined map-side.
+    """
+    valid = valid_requests(parsed).select(
+        F.col("status").cast("string").alias("status"), F.col("local_hour").cast("string").alias("hour"),
+        "ip", F.substring_index("path", "?", 1).alias("page"))
+    keys = ["status", "hour", "ip", "page"]
+    counts = valid.groupingSets([[], ["status"], ["hour"], ["ip"], ["page"]], *keys).agg(
+        F.count(F.lit(1)).alias("requests"), *[F.grouping(k).alias(f"_g_{k}") for k in keys])
+    report = F.when(F.col("_g_status") == 0, "status").when(F.col("_g_hour") == 0, "hour") \
+        .when(F.col("_g_ip") == 0, "ip").when(F.col("_g_page") == 0, "page").otherwise("total")
+    item = F.coalesce(*[F.when(F.col(f"_g_{k}") == 0, F.col(k)) for k in keys], F.lit(""))
+    return counts.select(report.alias("report"), item.alias("item"), "requests")
+
+
 def report_table(parsed: DataFrame, k: int = TOP_K) -> DataFrame:
-    """All reports in one long table of (report, item, requests)."""
+    """All reports in one long table of (report, item, requests), one aggregate per report."""
     parts = [
         total_requests(parsed).select(F.lit("total").alias("report"), F.lit("").alias("item"), "requests"),
         requests_by_status(parsed).select(F.lit("status"), F.col("status").cast("string"), "requests"),
@@ -155,6 +173,24 @@ def report_table(parsed: DataFrame, k: int = TOP_K) -> DataFrame:
     return out
 
 
+def reports_from_counts(counts: DataFrame, k: int = TOP_K) -> dict[str, DataFrame]:
+    """The five reports from the table ``report_counts`` wrote; the top lists keep k rows."""
+    def rows(report: str) -> DataFrame:
+        return counts.where(F.col("report") == report)
+
+    def top(report: str) -> DataFrame:
+        return rows(report).orderBy(F.col("requests").desc(), F.col("item").asc()).limit(k)
+
+    total = counts.where(F.col("report") == "total").select("report", "item", "requests")
+    return {
+        "total": total,
+        "by_status": rows("status"),
+        "by_hour": rows("hour"),
+        "top_ips": top("ip"),
+        "top_pages": top("page"),
+    }
+
+
 def write_requests(parsed: DataFrame, path: str) -> None:
     """Write the typed request table as Parquet to a new folder."""
     parsed.write.parquet(path)
@@ -169,32 +205,29 @@ def run_parse_job(spark: SparkSession, lines: DataFrame, output_path: str) -> Da
 def run_report_job(spark: SparkSession, lines: DataFrame, output_folder: str, k: int = TOP_K) -> DataFrame:
     """Parse once, keep invalid lines apart, write each report as a table, return them all.
 
-    The typed table is written first and every report reads it, so the lines are parsed a
-    single time and the report plans start from a short lineage.
+    The typed table (invalid lines flagged) is written first.  From it, one grouping-sets
+    aggregate computes every report's counts in a single scan of four columns and is written
+    once; the five report tables are cut from that small table.  No total row is lost when
+    no line is valid.
     """
     parsed_path = f"{output_folder}/requests"
     parse_lines(lines, keep=("server", "line")).write.parquet(parsed_path)
     stored = spark.read.parquet(parsed_path)
-    stored.where(~F.col("is_valid")).select("line_id", "server", "line") \
-        .write.parquet(f"{output_folder}/rejected")
-    parsed = stored.select(*PARSED_COLUMNS)
-    reports = {
-        "total": total_requests(parsed),
-        "by_status": requests_by_status(parsed),
-        "by_hour": requests_by_hour(parsed),
-        "top_ips": top_addresses(parsed, k),
-        "top_pages": top_pages(parsed, k),
-    }
-    for name, df in reports.items():
+    stored.where(~F.col("is_valid")).select("line_id", "server", "line").write.parquet(f"{output_folder}/rejected")
+    counts_path = f"{output_folder}/counts"
+    report_counts(stored).unionByName(
+        total_requests(stored).where(F.col("requests") == 0)
+        .select(F.lit("total").alias("report"), F.lit("").alias("item"), "requests")
+    ).write.parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
+    for name, df in reports_from_counts(counts, k).items():
         df.write.parquet(f"{output_folder}/{name}")
-    saved = {name: spark.read.parquet(f"{output_folder}/{name}") for name in reports}
-    return (
-        saved["total"].select(F.lit("total").alias("report"), F.lit("").alias("item"), "requests")
-        .union(saved["by_status"].select(F.lit("status"), F.col("status").cast("string"), "requests"))
-        .union(saved["by_hour"].select(F.lit("hour"), F.col("local_hour").cast("string"), "requests"))
-        .union(saved["top_ips"].select(F.lit("ip"), "ip", "requests"))
-        .union(saved["top_pages"].select(F.lit("page"), "page", "requests"))
-    )
+    saved = [spark.read.parquet(f"{output_folder}/{name}") for name in
+             ("total", "by_status", "by_hour", "top_ips", "top_pages")]
+    out = saved[0]
+    for df in saved[1:]:
+        out = out.unionByName(df)
+    return out
 
 
 # ---- jobs over a folder of input tables -------------------------------------------------

@@ -67,3 +67,12 @@ def test_odd_lines(spark):
     assert rows[2].ts.replace(tzinfo=None) == dt.datetime(2026, 1, 5, 6, 2, 3)
     assert all(rows[i].ip is None for i in range(3, 11))
     assert {r.line_id for r in L.rejected_lines(df).collect()} == set(range(3, 11))
+
+
+def test_report_job_keeps_total_without_valid_lines(spark):
+    # Made-up broken lines only.
+    import tempfile
+
+    df = spark.createDataFrame([(1, "s", "junk"), (2, "s", "")], "line_id bigint, server string, line string")
+    out = L.run_report_job(spark, df, tempfile.mkdtemp(prefix="tessera-report-") + "/r")
+    assert [tuple(r) for r in out.collect()] == [("total", "", 0)]
