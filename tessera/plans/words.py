@@ -31,12 +31,14 @@ def tokens(lines: DataFrame) -> DataFrame:
     return lines.select(F.explode(token_array(F.col("text"))).alias("word"))
 
 
+def count_words(lines: DataFrame) -> DataFrame:
+    """Occurrences of each distinct token, in no particular order."""
+    return tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def word_counts(lines: DataFrame) -> DataFrame:
     """Occurrences of each distinct token, most frequent first, then by code point."""
-    return (
-        tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.col("count").desc(), F.col("word").asc())
-    )
+    return count_words(lines).orderBy(F.col("count").desc(), F.col("word").asc())
 
 
 def word_totals(lines: DataFrame) -> DataFrame:
@@ -63,13 +65,15 @@ def save_counts(counts: DataFrame, path: str) -> None:
 
 
 def run_word_count_job(spark: SparkSession, lines: DataFrame, output_path: str) -> DataFrame:
-    """The whole job: count every token, save the counts as text, return counts and totals.
+    """The whole job: count every token, save the counts as text, report the totals.
 
-    The counts are computed once and saved; the returned DataFrame and the totals read the
-    saved text back, so nothing is counted twice and the result survives the lost inputs.
+    The counts are computed once and saved unsorted (sorting the whole vocabulary before a
+    write would cost a range shuffle for nothing); the returned DataFrame reads the saved
+    text back and orders it, so nothing is counted twice.
     """
-    save_counts(word_counts(lines), output_path)
+    save_counts(count_words(lines), output_path)
     saved = read_saved_counts(spark, output_path)
+    saved_totals(saved).show()
     return saved.orderBy(F.col("count").desc(), F.col("word").asc())
 
 
