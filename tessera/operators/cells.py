@@ -141,6 +141,15 @@ def get_rows(cells: DataFrame, table: str, row_keys: Iterable[bytes], family: st
     return picked
 
 
+def get_rows_for(cells: DataFrame, keys: DataFrame) -> DataFrame:
+    """Live cells of every (table_name, row_key) listed in ``keys``, for long key lists.
+
+    A semi join: Spark broadcasts the key list when its measured size allows and shuffles
+    both sides on the row key otherwise; a key listed twice still gives its cells once.
+    """
+    return cells.join(keys.select(*ROW_KEY), ROW_KEY, "left_semi")
+
+
 def scan_rows(cells: DataFrame) -> DataFrame:
     """One row per (table, row key) with its cells as a ``family:qualifier`` map, in key order.
 

@@ -41,6 +41,15 @@ def test_scan_is_in_unsigned_key_order(spark, mid_dir):
     assert keys == sorted(keys)
 
 
+def test_key_list_lookup_equals_literal_lookup(spark, mid_dir):
+    live = P.live_cells(spark, mid_dir)
+    keys = spark.createDataFrame([("products", bytearray(k)) for k in P.DEFAULT_KEYS + (b"p1",)],
+                                 "table_name string, row_key binary")
+    by_join = sorted(map(tuple, C.get_rows_for(live, keys).select("row_key", "family", "qualifier", "value").collect()))
+    by_list = sorted(map(tuple, P.run_get(spark, mid_dir).collect()))
+    assert by_join == by_list
+
+
 def test_prefix_bounds():
     assert C.prefix_bounds(b"p1") == (b"p1", b"p2")
     assert C.prefix_bounds(b"a\xff\xff") == (b"a\xff\xff", b"b")
