@@ -165,6 +165,13 @@ def scan_rows(cells: DataFrame) -> DataFrame:
     )
 
 
+def row_counts(cells: DataFrame) -> DataFrame:
+    """Per table: rows with at least one live cell, and live cells (a scan's row count)."""
+    per_row = cells.groupBy(*ROW_KEY).agg(F.count(F.lit(1)).alias("n"))
+    return per_row.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"),
+                                             F.sum("n").alias("cells"))
+
+
 def scan_families(cells: DataFrame, families: Iterable[str]) -> DataFrame:
     """``scan_rows`` over the chosen families only; rows without such a cell do not appear."""
     return scan_rows(cells.where(F.col("family").isin(list(families))))

@@ -190,6 +190,10 @@ def run_scan_family(spark, folder):
     return C.scan_families(live_cells(spark, folder), [DEFAULT_FAMILY])
 
 
+def run_row_counts(spark, folder):
+    return C.row_counts(live_cells(spark, folder))
+
+
 def run_scan_prefix(spark, folder):
     return C.scan_prefix(live_cells(spark, folder), DEFAULT_TABLE, DEFAULT_PREFIX)
 
@@ -278,6 +282,10 @@ FROM ({cells_sql}) GROUP BY table_name, row_key
 
 SCAN_SQL = _scan_sql(LIVE_SQL)
 SCAN_FAMILY_SQL = _scan_sql(f"SELECT * FROM ({LIVE_SQL}) WHERE family IN ('info')")
+ROW_COUNTS_SQL = f"""
+SELECT table_name, count(DISTINCT row_key) AS rows, count(*) AS cells FROM ({LIVE_SQL}) GROUP BY table_name
+"""
+
 SCAN_PREFIX_SQL = _scan_sql(f"""
 SELECT * FROM ({LIVE_SQL}) WHERE table_name = 'products' AND row_key >= 'p1'::BLOB AND row_key < 'p2'::BLOB
 """)

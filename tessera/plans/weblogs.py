@@ -271,6 +271,10 @@ def run_distinct_addresses_per_day(spark, folder):
     return distinct_addresses_per_day(_parsed(spark, folder))
 
 
+def run_status_by_utc_hour(spark, folder):
+    return status_by_utc_hour(_parsed(spark, folder))
+
+
 def run_report(spark, folder):
     from tessera.session import run_folder
 

@@ -25,6 +25,7 @@ CASES = [
     (P.run_scan_family, P.SCAN_FAMILY_SQL),
     (P.run_scan_where, P.SCAN_WHERE_SQL),
     (P.run_scan_prefix, P.SCAN_PREFIX_SQL),
+    (P.run_row_counts, P.ROW_COUNTS_SQL),
     (P.run_map_access, P.MAP_ACCESS_SQL),
 ]
 

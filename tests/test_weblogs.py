@@ -18,6 +18,7 @@ CASES = [
     (L.run_top_addresses, L.TOP_ADDRESSES_SQL),
     (L.run_top_pages, L.TOP_PAGES_SQL),
     (L.run_report, L.REPORT_SQL),
+    (L.run_status_by_utc_hour, L.STATUS_BY_UTC_HOUR_SQL),
 ]
 
 
