@@ -273,13 +273,14 @@ def run_etl_job(spark: SparkSession, feed: DataFrame, database: str = SALES_DB)
     Lines that are not a JSON object go to ``<db>.rejected_lines``, never to the table.
     Rerunning replaces the table and the views, so nothing is doubled.
     """
-    from tessera.plans.warehouse import create_database, replace_table
+    from tessera.plans.warehouse import create_database, replace_table, using_database
 
     create_database(spark, database)
-    replace_table(feed_rejects(feed), f"`{database}`.rejected_lines")
-    replace_table(enrich(parse_feed(feed)), f"`{database}`.transactions")
-    spark.sql(REGION_VIEW_SQL.format(db=database))
-    spark.sql(PRODUCT_VIEW_SQL.format(db=database))
+    with using_database(spark, database):
+        replace_table(feed_rejects(feed), "rejected_lines")
+        replace_table(enrich(parse_feed(feed)), "transactions")
+        spark.sql(REGION_VIEW_SQL.format(db=database))
+        spark.sql(PRODUCT_VIEW_SQL.format(db=database))
     return spark.table(f"`{database}`.transactions")
 
 

@@ -9,6 +9,9 @@ and writes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,17 @@ def create_database(spark: SparkSession, name: str, if_absent: bool = True, loca
     spark.sql(f"CREATE DATABASE {'IF NOT EXISTS ' if if_absent else ''}`{name}` LOCATION '{where}'")
 
 
+@contextmanager
+def using_database(spark: SparkSession, name: str) -> Iterator[None]:
+    """Resolve bare table names in ``name`` inside the block; the previous database after."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(name)
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def drop_database(spark: SparkSession, name: str) -> None:
     """Drop a namespace with all its tables and views."""
     spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE")
