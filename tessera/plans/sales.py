@@ -44,6 +44,23 @@ def is_json_object(payload: Column) -> Column:
     return F.coalesce(F.json_object_keys(payload).isNotNull(), F.lit(False))
 
 
+def _feed_fields(feed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The raw sale fields of every line and whether the line holds a JSON object.
+
+    ``json_tuple`` parses each line once and gives NULL for every field of a line that is
+    not a well-formed object.  So a line with any field present is an object, and only the
+    lines with none present (``{}``, other objects, or junk) are parsed a second time to
+    tell objects from the rest; the ``or`` stops early for all other lines.
+    """
+    raw = [f"_{f}" for f in SALE_FIELDS]
+    fields = feed.select(*keep, "payload", F.json_tuple(F.col("payload"), *SALE_FIELDS).alias(*raw))
+    any_field = None
+    for c in raw:
+        present = F.col(c).isNotNull()
+        any_field = present if any_field is None else (any_field | present)
+    return fields.withColumn("_object", any_field | is_json_object(F.col("payload")))
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Typed sale records from the lines that hold a JSON object; other lines give no row.
 
@@ -51,8 +68,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     whole number or text of digits with an optional minus; ``price`` any decimal number,
     rounded half up to cents; anything else is NULL.
     """
-    raw = F.json_tuple(F.col("payload"), *SALE_FIELDS).alias(*[f"_{f}" for f in SALE_FIELDS])
-    fields = feed.where(is_json_object(F.col("payload"))).select("line_id", "received_at", raw)
+    fields = _feed_fields(feed, ("line_id", "received_at")).where(F.col("_object"))
     quantity = F.when(F.col("_quantity").rlike(WHOLE_NUMBER), F.col("_quantity").try_cast("bigint"))
     price = F.when(F.col("_price").rlike(DECIMAL_NUMBER), F.col("_price").try_cast(PRICE))
     return fields.select(
@@ -68,8 +84,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
 def feed_rejects(feed: DataFrame) -> DataFrame:
     """The lines that are not one JSON object, unchanged, for inspection."""
-    return feed.where(~is_json_object(F.col("payload"))).select(
-        "line_id", "source_file", "received_at", "payload")
+    return _feed_fields(feed, ("line_id", "source_file", "received_at")).where(~F.col("_object")) \
+        .select("line_id", "source_file", "received_at", "payload")
 
 
 def category_of(product: Column) -> Column:
