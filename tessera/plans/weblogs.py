@@ -4,8 +4,8 @@ A line is valid when the whole line reads
 
     ADDRESS F2 F3 [dd/Mon/yyyy:HH:mm:ss +hhmm] "METHOD PATH PROTOCOL" STATUS SIZE[ anything]
 
-with a real calendar date and time.  Parsing is two regular-expression passes per line
-(match, then capture every group at once) inside the JVM, and timestamps are computed from
+with a real calendar date and time.  Parsing is one regular-expression pass per line
+(capturing every group at once) inside the JVM, and timestamps are computed from
 the written fields and offset by integer arithmetic, so the session time zone plays no part.
 Invalid lines are kept, flagged, never fatal.  Every report is a hash aggregate combined
 map-side, so one address sending a tenth of all lines is pre-counted in every task.
@@ -48,12 +48,17 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` names input columns to carry along (the rejects keep ``server`` and ``line``).
     Only projections over the scan, fused into one code-generated stage: no shuffle.
     """
-    # The captured fields are computed once per line into an array; picking them apart in a
-    # second projection keeps the optimizer from re-running the regex for every field.
-    captured = lines.select(
+    # One regex pass per line: a matching line is replaced by its captured fields joined by
+    # spaces; any other line comes back unchanged.  A matching line's fourth space-separated
+    # token starts with '[' while the replacement's fourth token is the year's digits, so
+    # "changed" is exactly "matched".  The array is built in its own projection, which keeps
+    # the optimizer from re-running the regex for every field.
+    replaced = lines.select("line_id", *keep, "line",
+                            F.regexp_replace(F.col("line"), LOG_LINE, _REPLACEMENT).alias("_replaced"))
+    captured = replaced.select(
         "line_id", *keep,
-        F.coalesce(F.col("line").rlike(LOG_LINE), F.lit(False)).alias("_match"),
-        F.split(F.regexp_replace(F.col("line"), LOG_LINE, _REPLACEMENT), " ").alias("_parts"))
+        F.coalesce(F.col("_replaced") != F.col("line"), F.lit(False)).alias("_match"),
+        F.split(F.col("_replaced"), " ").alias("_parts"))
     fields = captured.select(
         "line_id", *keep, "_match",
         *[F.when(F.col("_match"), F.col("_parts").getItem(i)).alias(f"_{name}")
@@ -63,9 +68,16 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     off_h, off_m = c["off_h"].cast("int"), c["off_m"].cast("int")
     clock_ok = (hh < 24) & (mi < 60) & (ss < 60) & (off_h < 24) & (off_m < 60)
     offset_s = F.when(c["sign"] == "-", -1).otherwise(1) * (off_h * 3600 + off_m * 60)
+    # The calendar check is arithmetic: the day must not pass the month's last day.  No
+    # date-pattern parsing, whose failures are expensive, runs per line.
+    year, day = c["yyyy"].cast("int"), c["dd"].cast("int")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS.split("|")]), c["mon"]).cast("int")
+    month_ok = (year >= 1) & (month >= 1)
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    date_ok = month_ok & (day >= 1) & F.when(month_ok, day <= days_in_month).otherwise(False)
     checked = fields.withColumn(
-        "_day", F.try_to_date(F.concat_ws("/", c["dd"], c["mon"], c["yyyy"]), "dd/MMM/yyyy")
-    ).withColumn("_valid", F.coalesce(F.col("_match") & F.col("_day").isNotNull() & clock_ok, F.lit(False)))
+        "_valid", F.coalesce(F.col("_match") & date_ok & clock_ok, F.lit(False))
+    ).withColumn("_day", F.when(F.col("_valid"), F.make_date(year, month, day)))
     valid = F.col("_valid")
     local_s = F.unix_date(F.col("_day")).cast("bigint") * 86400 + hh * 3600 + mi * 60 + ss
     size = F.when(c["size"] != "-", c["size"].try_cast("bigint"))
