@@ -106,7 +106,7 @@ def enrich(parsed: DataFrame, keep_arrival: bool = False) -> DataFrame:
     ``keep_arrival`` also keeps ``received_at``, which merging by transaction id needs.
     """
     date_text = F.col("date")
-    sale_date = F.when(date_text.rlike(ISO_DATE), F.try_to_date(date_text, "yyyy-MM-dd"))
+    sale_date = F.when(date_text.rlike(ISO_DATE), date_text.try_cast("date"))
     total = (F.col("quantity").cast("decimal(20,0)") * F.col("price")).cast(AMOUNT)
     discount = F.when(F.col("quantity") >= DISCOUNT_MIN_QUANTITY,
                       F.col("total_amount") * dec(DISCOUNT_RATE)).otherwise(dec("0"))
