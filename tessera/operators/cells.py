@@ -205,12 +205,21 @@ def scan_prefix(cells: DataFrame, table: str, prefix: bytes) -> DataFrame:
     return scan_rows(cells.where(cond))
 
 
-def scan_where(cells: DataFrame, table: str, family: str, qualifier: str, value: bytes) -> DataFrame:
-    """Whole rows (every family) whose live cell at family:qualifier equals ``value`` exactly."""
+def scan_where(cells: DataFrame, table: str, family: str, qualifier: str, value: bytes,
+               keep_missing: bool = False) -> DataFrame:
+    """Whole rows (every family) whose live cell at family:qualifier equals ``value`` exactly.
+
+    Rows lacking that cell are left out, unless ``keep_missing``: then only rows holding a
+    different value there are left out (an anti join to those keys), as a value filter that
+    lets rows without the column through would.
+    """
     in_table = cells.where(F.col("table_name") == table)
-    matching = in_table.where(
-        (F.col("family") == family) & (F.col("qualifier") == qualifier) & (F.col("value") == F.lit(bytearray(value)))
-    ).select(*ROW_KEY)
+    at_column = in_table.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
+    wanted = F.lit(bytearray(value))
+    if keep_missing:
+        others = at_column.where(~F.col("value").eqNullSafe(wanted)).select(*ROW_KEY)
+        return scan_rows(in_table.join(others, ROW_KEY, "left_anti"))
+    matching = at_column.where(F.col("value") == wanted).select(*ROW_KEY)
     return scan_rows(in_table.join(matching, ROW_KEY, "left_semi"))
 
 

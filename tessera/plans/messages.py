@@ -38,12 +38,17 @@ def _pad(n) -> F.Column:
     return F.lpad(n.cast("string"), 20, "0")
 
 
-def message_key(recipient_id, sent_at, message_id) -> F.Column:
-    return F.concat_ws("_", _pad(recipient_id), _pad(F.unix_micros(sent_at)), _pad(message_id))
+def message_key(user_id, sent_at, message_id) -> F.Column:
+    """``<user>_<send time in microseconds>_<message id>``, each 20 zero-padded digits."""
+    return F.concat_ws("_", _pad(user_id), _pad(F.unix_micros(sent_at)), _pad(message_id))
 
 
-def message_cells(messages: DataFrame) -> DataFrame:
-    """The cells of each distinct message; a NULL body or name writes no cell."""
+def message_cells(messages: DataFrame, key_user: str = "recipient_id") -> DataFrame:
+    """The cells of each distinct message; a NULL body or name writes no cell.
+
+    Row keys start with the recipient's id (an inbox reads as one key range); pass
+    ``key_user="sender_id"`` to key by sender instead (an outbox).
+    """
     values = {
         ("sender", "id"): F.col("sender_id").cast("string"),
         ("sender", "name"): F.col("sender_name"),
@@ -57,15 +62,20 @@ def message_cells(messages: DataFrame) -> DataFrame:
         for fam, qual in MESSAGE_CELLS]))
     return (
         distinct_messages(messages)
-        .select(message_key(F.col("recipient_id"), F.col("sent_at"), F.col("message_id")).alias("row_key"),
+        .select(message_key(F.col(key_user), F.col("sent_at"), F.col("message_id")).alias("row_key"),
                 cell.alias("c"))
         .select("row_key", "c.family", "c.qualifier", "c.value")
         .where(F.col("value").isNotNull())
     )
 
 
-def latest_received(messages: DataFrame, n: int = LATEST_N) -> DataFrame:
-    """Each recipient's n newest distinct messages, rank 1 the newest."""
+def latest_received(messages: DataFrame, n: int = LATEST_N, user_id: int | None = None) -> DataFrame:
+    """Each recipient's n newest distinct messages, rank 1 the newest (one user if given).
+
+    The user filter sits before the de-duplication and reaches the Parquet scan.
+    """
+    if user_id is not None:
+        messages = messages.where(F.col("recipient_id") == user_id)
     order = Window.partitionBy("recipient_id").orderBy(F.col("sent_at").desc(), F.col("message_id").desc())
     ranked = distinct_messages(messages).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= n).select(

@@ -51,6 +51,18 @@ def test_key_list_lookup_equals_literal_lookup(spark, mid_dir):
     assert by_join == by_list
 
 
+def test_scan_where_keep_missing(spark):
+    # Made-up rows: one matches, one holds another value, one lacks the column.
+    k = lambda t: bytearray(t.encode())
+    cells = spark.createDataFrame(
+        [("t", k("a"), "info", "cat", k("x"), 1), ("t", k("a"), "info", "name", k("A"), 2),
+         ("t", k("b"), "info", "cat", k("y"), 3), ("t", k("c"), "info", "name", k("C"), 4)],
+        "table_name string, row_key binary, family string, qualifier string, value binary, seq bigint")
+    strict = [bytes(r.row_key) for r in C.scan_where(cells, "t", "info", "cat", b"x").collect()]
+    loose = [bytes(r.row_key) for r in C.scan_where(cells, "t", "info", "cat", b"x", keep_missing=True).collect()]
+    assert strict == [b"a"] and loose == [b"a", b"c"]
+
+
 def test_prefix_bounds():
     assert C.prefix_bounds(b"p1") == (b"p1", b"p2")
     assert C.prefix_bounds(b"a\xff\xff") == (b"a\xff\xff", b"b")

@@ -64,3 +64,16 @@ def test_latest_order(spark, mid_dir):
         assert [r.rank for r in items] == list(range(1, len(items) + 1))
         keys = [(r.sent_at, r.message_id) for r in items]
         assert keys == sorted(keys, reverse=True)
+
+
+def test_outbox_keys_start_with_the_sender(spark, small_dir):
+    msgs = M.read_messages(spark, small_dir)
+    row = M.message_cells(msgs, key_user="sender_id").where("family = 'sender' AND qualifier = 'id'").first()
+    assert row.row_key.split("_")[0] == row.value.rjust(20, "0")
+
+
+def test_one_users_latest_equals_their_rows_of_all(spark, mid_dir):
+    msgs = M.read_messages(spark, mid_dir)
+    everyone = sorted(tuple(r) for r in M.latest_received(msgs).where("user_id = 1").collect())
+    one = sorted(tuple(r) for r in M.latest_received(msgs, user_id=1).collect())
+    assert one == everyone and len(one) > 0
