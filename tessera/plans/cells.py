@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.binary import is_utf8, utf8_or_null
 from tessera.operators import cells as C
+from tessera.plans.warehouse import fresh_database
 from tessera.sources.tables import read_table
 
 DEFAULT_TABLE = "products"
@@ -82,15 +83,6 @@ def table_families(spark: SparkSession, database: str, name: str) -> list[str]:
     return [f for f in props.get("families", "").split(",") if f]
 
 
-def _fresh_database(spark: SparkSession, job: str) -> str:
-    from tessera.session import run_folder
-
-    folder = run_folder(spark, job)
-    name = folder.rsplit("/", 1)[-1].replace("-", "_")
-    spark.sql(f"CREATE DATABASE `{name}` LOCATION '{folder}/db'")
-    return name
-
-
 def load_catalog_tables(spark: SparkSession, folder: str, database: str) -> list[str]:
     """Create one catalog table per declared table and load its live cells into it.
 
@@ -116,7 +108,7 @@ def load_catalog_tables(spark: SparkSession, folder: str, database: str) -> list
 
 def run_create_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create every declared table in a fresh database and report cells per (table, family)."""
-    database = _fresh_database(spark, "cell-tables")
+    database = fresh_database(spark, "cell-tables")
     parts = []
     for name in load_catalog_tables(spark, folder, database):
         declared = spark.createDataFrame([(name, f) for f in table_families(spark, database, name)],
@@ -132,7 +124,7 @@ def run_create_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_drop_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create and load every declared table, then drop each; report what was dropped."""
-    database = _fresh_database(spark, "cell-drop")
+    database = fresh_database(spark, "cell-drop")
     names = load_catalog_tables(spark, folder, database)
     counts = {name: spark.table(f"`{database}`.`{name}`").count() for name in names}
     for name in names:

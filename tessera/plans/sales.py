@@ -305,31 +305,6 @@ def run_etl(spark: SparkSession, folder: str) -> DataFrame:
     return run_etl_job(spark, feed)
 
 
-def _latest_version(spark: SparkSession, table_path: str) -> int | None:
-    """Number of the newest complete version folder ``v=<n>`` of a kept table, if any."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = [int(s.getPath().getName()[2:]) for s in fs.listStatus(path)
-                if s.getPath().getName().startswith("v=")
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    return max(versions) if versions else None
-
-
-def _next_version_number(spark: SparkSession, table_path: str) -> int:
-    """One above every version folder present, complete or not, so no folder is reused."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return 0
-    numbers = [int(s.getPath().getName()[2:]) for s in fs.listStatus(path)
-               if s.getPath().getName().startswith("v=")]
-    return max(numbers) + 1 if numbers else 0
-
-
 def merge_latest_job(spark: SparkSession, feed: DataFrame, table_path: str) -> DataFrame:
     """Merge the feed into the kept transactions table at ``table_path``, newest version wins.
 
@@ -337,12 +312,14 @@ def merge_latest_job(spark: SparkSession, feed: DataFrame, table_path: str) -> D
     old version stays readable while the new one is written and a failed run leaves no
     partial state.  Merging the same lines again, or in any order, gives the same table.
     """
+    from tessera.sources.versions import latest_version, next_version
+
     incoming = enrich(parse_feed(feed), keep_arrival=True)
-    current = _latest_version(spark, table_path)
+    current = latest_version(spark, table_path)
     merged = incoming
     if current is not None:
         merged = spark.read.parquet(f"{table_path}/v={current}").select(*incoming.columns).unionByName(incoming)
-    target = f"{table_path}/v={_next_version_number(spark, table_path)}"
+    target = f"{table_path}/v={next_version(spark, table_path)}"
     latest_by_transaction(merged).write.parquet(target)
     return spark.read.parquet(target).select(*ENRICHED_COLUMNS)
 

@@ -140,7 +140,8 @@ def delimited_table(spark: SparkSession, employees: DataFrame, table: str) -> Da
     return spark.table(table)
 
 
-def _fresh_database(spark: SparkSession, job: str) -> str:
+def fresh_database(spark: SparkSession, job: str) -> str:
+    """A new database with its own folder, named after the run folder it lives in."""
     folder = run_folder(spark, job)
     name = folder.rsplit("/", 1)[-1].replace("-", "_")
     create_database(spark, name, if_absent=False, location=f"{folder}/db")
@@ -159,7 +160,7 @@ def run_create_database(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_drop_database(spark: SparkSession, folder: str) -> DataFrame:
     """Create a scratch namespace holding the staff table, drop it, list what remains by that name."""
-    name = _fresh_database(spark, "scratch-db")
+    name = fresh_database(spark, "scratch-db")
     replace_table(workforce.read_employees(spark, folder), f"`{name}`.employees")
     drop_database(spark, name)
     return list_databases(spark, name)
@@ -185,12 +186,12 @@ def run_view_after_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_insert_rows(spark: SparkSession, folder: str) -> DataFrame:
-    name = _fresh_database(spark, "insert-rows")
+    name = fresh_database(spark, "insert-rows")
     return insert_twice(spark, workforce.read_departments(spark, folder), f"`{name}`.departments")
 
 
 def run_delimited_table(spark: SparkSession, folder: str) -> DataFrame:
-    name = _fresh_database(spark, "delimited")
+    name = fresh_database(spark, "delimited")
     return delimited_table(spark, workforce.read_employees(spark, folder), f"`{name}`.employees_text")
 
 

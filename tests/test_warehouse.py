@@ -45,7 +45,7 @@ def test_delimited_table_keeps_awkward_text(spark):
     # Made-up names with commas, quotes, spaces, accents, an empty string and a NULL.
     names = ['Smith, Ann', 'say "hi"', '  lead', 'trail  ', 'Zoë', '', None, 'two\nlines']
     df = spark.createDataFrame([(i, n, 30, 1, 100) for i, n in enumerate(names)], W.EMPLOYEE_TABLE_SCHEMA)
-    scratch = W._fresh_database(spark, "awkward")
+    scratch = W.fresh_database(spark, "awkward")
     back = {r.id: r.name for r in W.delimited_table(spark, df, f"`{scratch}`.t").collect()}
     assert back == dict(enumerate(names))
 
