@@ -292,6 +292,12 @@ SELECT l.* FROM ({LIVE_SQL}) l WHERE l.table_name = 'products' AND EXISTS (
     AND m.family = 'info' AND m.qualifier = 'category' AND m.value = 'Informatique'::BLOB)
 """)
 
+DECODE_SQL = f"""
+SELECT table_name, try(decode(row_key)) AS row_key, family, qualifier, try(decode(value)) AS value_text,
+       CASE WHEN value IS NOT NULL THEN try(decode(value)) IS NOT NULL END AS is_utf8
+FROM ({LIVE_SQL})
+"""
+
 MAP_ACCESS_SQL = f"""
 SELECT row_key, max(CASE WHEN family = 'pricing' AND qualifier = 'discount' THEN value END) AS value
 FROM ({LIVE_SQL}) WHERE table_name = 'products' GROUP BY row_key

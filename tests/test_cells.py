@@ -26,6 +26,7 @@ CASES = [
     (P.run_scan_where, P.SCAN_WHERE_SQL),
     (P.run_scan_prefix, P.SCAN_PREFIX_SQL),
     (P.run_row_counts, P.ROW_COUNTS_SQL),
+    (P.run_decode, P.DECODE_SQL),
     (P.run_map_access, P.MAP_ACCESS_SQL),
 ]
 
