@@ -28,9 +28,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV files with a header under a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
+    """Read CSV files with a header under a declared schema.
+
+    Records may span lines by default, which keeps quoted line breaks intact but reads each
+    file in one task; for large inputs without such values pass ``multiline=False`` so Spark
+    splits files across tasks.
+    """
+    options = dict(CSV_OPTIONS, multiLine=str(multiline).lower())
+    return spark.read.options(**options).schema(schema).csv(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
