@@ -100,13 +100,17 @@ def run_append_job(spark: SparkSession, messages: DataFrame, table_path: str) ->
     """
     from pyspark.errors import AnalysisException
 
+    key = ["row_key", "family", "qualifier"]
     new = message_cells(messages)
     try:
-        stored = spark.read.parquet(table_path)
-        new = new.join(stored.select("row_key", "family", "qualifier"), ["row_key", "family", "qualifier"],
-                       "left_anti")
+        stored = spark.read.parquet(table_path).select(*key)
     except AnalysisException:
-        pass
+        stored = None
+    if stored is not None:
+        # The stored table is only scanned (three key columns), never shuffled: first the cells
+        # of this batch that are already there, a small set, then the batch minus those.
+        already = stored.join(new.select(*key).distinct(), key, "left_semi")
+        new = new.join(already, key, "left_anti")
     new.write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path)
 

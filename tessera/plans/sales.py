@@ -316,11 +316,18 @@ def merge_latest_job(spark: SparkSession, feed: DataFrame, table_path: str) -> D
 
     incoming = enrich(parse_feed(feed), keep_arrival=True)
     current = latest_version(spark, table_path)
-    merged = incoming
-    if current is not None:
-        merged = spark.read.parquet(f"{table_path}/v={current}").select(*incoming.columns).unionByName(incoming)
+    if current is None:
+        merged = latest_by_transaction(incoming)
+    else:
+        # Only transactions the feed names are re-decided; the rest of the kept table passes
+        # through an anti join against those ids and never reaches the shuffle aggregate.
+        kept = spark.read.parquet(f"{table_path}/v={current}").select(*incoming.columns)
+        touched = incoming.select("transaction_id").distinct()
+        untouched = kept.join(touched, "transaction_id", "left_anti")
+        affected = kept.join(touched, "transaction_id", "left_semi")
+        merged = untouched.unionByName(latest_by_transaction(affected.unionByName(incoming)))
     target = f"{table_path}/v={next_version(spark, table_path)}"
-    latest_by_transaction(merged).write.parquet(target)
+    merged.write.parquet(target)
     return spark.read.parquet(target).select(*ENRICHED_COLUMNS)
 
 

@@ -75,3 +75,13 @@ def test_merge_latest_is_idempotent(spark, mid_dir):
     assert first == second
     want = duck(mid_dir).execute(sales.LATEST_BY_TRANSACTION_SQL).fetchall()
     assert len(first) == len(want)
+
+
+def test_merge_in_two_parts_equals_one_merge(spark, mid_dir):
+    feed = sales.read_feed(spark, mid_dir)
+    whole = sorted(map(tuple, sales.merge_latest_job(
+        spark, feed, tempfile.mkdtemp(prefix="tessera-kept-") + "/kept").collect()))
+    kept = tempfile.mkdtemp(prefix="tessera-kept-") + "/kept"
+    sales.merge_latest_job(spark, feed.where("line_id % 2 = 1"), kept).collect()
+    parts = sorted(map(tuple, sales.merge_latest_job(spark, feed.where("line_id % 2 = 0"), kept).collect()))
+    assert parts == whole
