@@ -44,3 +44,16 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = plan_text(words.run_word_counts(spark, small_dir))
     assert "ReadSchema: struct<text:string>" in plan or "[text#" in plan
     assert "doc" not in plan.split("FileScan", 1)[1].split("]")[0]
+
+
+def test_full_and_right_joins_avoid_shuffling_staff(spark, small_dir):
+    for job in (workforce.run_full_join, workforce.run_right_join):
+        plan = plan_text(job(spark, small_dir))
+        assert "FullOuter" not in plan and "RightOuter" not in plan
+        assert "BroadcastHashJoin" in plan
+
+
+def test_cell_merge_passes_untouched_rows_through_a_broadcast(spark, small_dir):
+    plan = plan_text(cells.live_cells(spark, small_dir))
+    assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
+    assert "partial_max_by" in plan
