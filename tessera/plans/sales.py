@@ -164,6 +164,20 @@ def latest_by_transaction(enriched_with_arrival: DataFrame) -> DataFrame:
     return latest.select("transaction_id", "v.*").select(*enriched_with_arrival.columns)
 
 
+def feed_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """The feed shape from JSON Lines files: one row per line, with its file and file time.
+
+    ``line_id`` is unique within the read (not stable across reads); ``received_at`` is the
+    file's modification time.  Lines are kept as text, so a malformed one is rejected by
+    ``feed_rejects`` instead of failing the read.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("payload"))
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "source_file", "received_at", "payload")
+
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sales_feed", ["line_id", "source_file", "received_at", "payload"])
 

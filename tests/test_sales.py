@@ -66,3 +66,19 @@ def test_region_report_order(spark, mid_dir):
     rows = sales.run_by_region(spark, mid_dir).collect()
     revenues = [r.total_revenue for r in rows if r.total_revenue is not None]
     assert revenues == sorted(revenues, reverse=True)
+
+
+def test_feed_from_json_lines_files(spark):
+    # A made-up JSON Lines file with one broken line.
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="tessera-feed-")
+    with open(f"{folder}/sales.json", "w", encoding="utf-8") as out:
+        out.write('{"transaction_id": "T1", "product": "Laptop", "quantity": 3, "price": 10, "region": "N"}\n')
+        out.write('{"transaction_id": "T2", "produ\n')
+        out.write('{"transaction_id": "T3", "product": "Mouse", "quantity": 1, "price": 2.5, "region": "S"}\n')
+    feed = sales.feed_from_text(spark, folder)
+    assert feed.select("line_id").distinct().count() == 3
+    rows = {r.transaction_id: r for r in sales.enrich(sales.parse_feed(feed)).collect()}
+    assert sorted(rows) == ["T1", "T3"] and rows["T1"].final_amount == Decimal("28.5")
+    assert sales.feed_rejects(feed).first().payload == '{"transaction_id": "T2", "produ'
