@@ -42,6 +42,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "access_lines", ["line_id", "server", "line"])
 
 
+def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Access-log files as ``line_id, server, line`` rows; ``server`` is the file's path."""
+    from tessera.sources.files import read_text_with_source
+
+    return read_text_with_source(spark, path).select(
+        "line_id", F.col("source_file").alias("server"), F.col("text").alias("line"))
+
+
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per line, keyed by ``line_id``; invalid lines have only ``is_valid`` false.
 

@@ -20,6 +20,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "text_lines", ["line_id", "text"])
 
 
+def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``line_id, text`` rows, the input every word job takes."""
+    from tessera.sources.files import read_text_with_source
+
+    return read_text_with_source(spark, path).select("line_id", "text")
+
+
 def tokenize(lines: DataFrame) -> DataFrame:
     """One row per token: line id, 1-based position in its line, token."""
     return lines.select("line_id", F.posexplode(token_array(F.col("text"))).alias("pos", "token")) \

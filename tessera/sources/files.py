@@ -49,6 +49,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_text_with_source(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line: ``line_id`` (unique within the read), ``source_file``, ``text``."""
+    from pyspark.sql import functions as F
+
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("source_file"),
+                                         F.col("value").alias("text"))
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "source_file", "text")
+
+
 def write_text_lines(df: DataFrame, path: str) -> None:
     """Write a single string column as lines to a new folder ``path``."""
     df.write.text(path)

@@ -77,3 +77,15 @@ def test_report_job_keeps_total_without_valid_lines(spark):
     df = spark.createDataFrame([(1, "s", "junk"), (2, "s", "")], "line_id bigint, server string, line string")
     out = L.run_report_job(spark, df, tempfile.mkdtemp(prefix="tessera-report-") + "/r")
     assert [tuple(r) for r in out.collect()] == [("total", "", 0)]
+
+
+def test_parse_log_files(spark):
+    # A made-up access log file.
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="tessera-logs-")
+    with open(f"{folder}/access.log", "w", encoding="utf-8") as out:
+        out.write('10.0.0.1 - - [05/Jan/2026:10:00:00 +0000] "GET /a HTTP/1.1" 200 12\n')
+        out.write("garbage\n")
+    parsed = L.parse_lines(L.lines_from_text(spark, folder)).collect()
+    assert sorted(r.is_valid for r in parsed) == [False, True]

@@ -63,3 +63,14 @@ def test_saved_counts_round_trip_and_replace(spark, small_dir):
     assert second == first
     text = spark.read.text(out).first().value
     assert text.count("\t") == 1
+
+
+def test_word_count_from_text_files(spark):
+    # Made-up text files.
+    folder = tempfile.mkdtemp(prefix="tessera-text-")
+    with open(f"{folder}/a.txt", "w", encoding="utf-8") as out:
+        out.write("Spark est rapide\nle Spark  et le\n\n")
+    with open(f"{folder}/b.txt", "w", encoding="utf-8") as out:
+        out.write("Le traitement\u00a0distribué\n")
+    counts = {r.word: r["count"] for r in words.word_counts(words.lines_from_text(spark, folder)).collect()}
+    assert counts == {"Spark": 2, "est": 1, "rapide": 1, "le": 2, "et": 1, "Le": 1, "traitement": 1, "distribué": 1}
