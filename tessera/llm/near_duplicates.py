@@ -135,7 +135,7 @@ def linked(sketches: np.ndarray, sets: list[bytes], across: np.ndarray, band: in
     return out
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Runs of rows with equal keys, also where they span batches."""
     waiting: list[pa.Table] = []
     last = None
@@ -186,7 +186,7 @@ def links(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) ->
     unit = ["key", "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, unit):
+        for group in runs(batches, unit):
             own, low, high = (group.column(c).to_numpy() for c in ("own", "low", "high"))
             across = np.triu(np.ones((len(own), len(own)), bool), 1)
             if low[0] != high[0]:
