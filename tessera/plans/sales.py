@@ -31,34 +31,33 @@ OTHER_CATEGORY = "Other"
 DISCOUNT_MIN_QUANTITY = 3
 DISCOUNT_RATE = "0.05"
 
-WHOLE_NUMBER = r"^-?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 ENRICHED_COLUMNS = ["line_id", "transaction_id", "date", "product", "quantity", "price", "region",
                     "total_amount", "category", "discount", "final_amount"]
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the text parses as one JSON object (``{}`` included); never NULL."""
-    return F.coalesce(F.json_object_keys(payload).isNotNull(), F.lit(False))
+    """True when the whole text is exactly one JSON object (``{}`` included); never NULL.
+
+    Wrapped in an object and in a list, the text must still parse, which text after the closing
+    brace, a second object or single quotes prevent.
+    """
+    inner = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), "v map<string,string>", {"allowSingleQuotes": "false"})
+    listed = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
+    return F.coalesce(F.json_object_keys(payload).isNotNull() & inner["v"].isNotNull() & (listed == 1), F.lit(False))
 
 
 def _feed_fields(feed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """The raw sale fields of every line and whether the line holds a JSON object.
 
-    ``json_tuple`` parses each line once and gives NULL for every field of a line that is
-    not a well-formed object.  So a line with any field present is an object, and only the
-    lines with none present (``{}``, other objects, or junk) are parsed a second time to
-    tell objects from the rest; the ``or`` stops early for all other lines.
+    ``json_tuple`` stops at the first closing brace, so the line as a whole is checked apart.
     """
     raw = [f"_{f}" for f in SALE_FIELDS]
     fields = feed.select(*keep, "payload", F.json_tuple(F.col("payload"), *SALE_FIELDS).alias(*raw))
-    any_field = None
-    for c in raw:
-        present = F.col(c).isNotNull()
-        any_field = present if any_field is None else (any_field | present)
-    return fields.withColumn("_object", any_field | is_json_object(F.col("payload")))
+    return fields.withColumn("_object", is_json_object(F.col("payload")))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -124,12 +123,17 @@ def _revenue(amount: Column) -> Column:
     return F.round(F.sum(amount), 2).cast(AMOUNT)
 
 
+def _units() -> Column:
+    """Units sold; NULL where the sum of huge quantities no longer fits a bigint."""
+    return F.sum(F.col("quantity").cast("decimal(20,0)")).try_cast("bigint")
+
+
 def by_region(transactions: DataFrame) -> DataFrame:
     """Transactions, units and revenue per region text, highest revenue first."""
     return (
         transactions.groupBy("region")
         .agg(F.count(F.lit(1)).alias("num_transactions"),
-             F.sum("quantity").alias("total_quantity"),
+             _units().alias("total_quantity"),
              _revenue(F.col("final_amount")).alias("total_revenue"))
         .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("region").asc_nulls_last())
     )
@@ -140,7 +144,7 @@ def by_product(transactions: DataFrame) -> DataFrame:
     return (
         transactions.groupBy("product", "category")
         .agg(F.count(F.lit(1)).alias("num_sales"),
-             F.sum("quantity").alias("total_units"),
+             _units().alias("total_units"),
              _revenue(F.col("final_amount")).alias("total_revenue"))
         .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("product").asc_nulls_last(),
                  F.col("category").asc_nulls_last())
@@ -282,7 +286,7 @@ SALES_DB = "sales_db"
 
 REGION_VIEW_SQL = """
 CREATE OR REPLACE VIEW `{db}`.sales_by_region AS
-SELECT region, count(1) AS num_transactions, sum(quantity) AS total_quantity,
+SELECT region, count(1) AS num_transactions, try_cast(sum(CAST(quantity AS decimal(20,0))) AS bigint) AS total_quantity,
        CAST(round(sum(final_amount), 2) AS decimal(38,2)) AS total_revenue
 FROM `{db}`.transactions GROUP BY region
 ORDER BY total_revenue DESC NULLS LAST, region ASC NULLS LAST
@@ -290,7 +294,7 @@ ORDER BY total_revenue DESC NULLS LAST, region ASC NULLS LAST
 
 PRODUCT_VIEW_SQL = """
 CREATE OR REPLACE VIEW `{db}`.sales_by_product AS
-SELECT product, category, count(1) AS num_sales, sum(quantity) AS total_units,
+SELECT product, category, count(1) AS num_sales, try_cast(sum(CAST(quantity AS decimal(20,0))) AS bigint) AS total_units,
        CAST(round(sum(final_amount), 2) AS decimal(38,2)) AS total_revenue
 FROM `{db}`.transactions GROUP BY product, category
 ORDER BY total_revenue DESC NULLS LAST, product ASC NULLS LAST, category ASC NULLS LAST
@@ -326,7 +330,7 @@ def merge_latest_job(spark: SparkSession, feed: DataFrame, table_path: str) -> D
     old version stays readable while the new one is written and a failed run leaves no
     partial state.  Merging the same lines again, or in any order, gives the same table.
     """
-    from tessera.sources.versions import latest_version, next_version
+    from tessera.sources.versions import latest_version, next_version, write_once
 
     incoming = enrich(parse_feed(feed), keep_arrival=True)
     current = latest_version(spark, table_path)
@@ -341,7 +345,7 @@ def merge_latest_job(spark: SparkSession, feed: DataFrame, table_path: str) -> D
         affected = kept.join(touched, "transaction_id", "left_semi")
         merged = untouched.unionByName(latest_by_transaction(affected.unionByName(incoming)))
     target = f"{table_path}/v={next_version(spark, table_path)}"
-    merged.write.parquet(target)
+    write_once(merged, target)
     return spark.read.parquet(target).select(*ENRICHED_COLUMNS)
 
 

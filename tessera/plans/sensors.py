@@ -26,7 +26,7 @@ CELL_FIELDS = [
     ("measures", "timestamp", "_measured_text"),
 ]
 SENSOR_CELL_COLUMNS = ["sensor_id", "family", "qualifier", "value"]
-NUMBER_WITH_DOT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_WITH_DOT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 DEFAULT_SENSOR = "cap-0001"
 DEFAULT_CITY = "Rimi"
 
@@ -89,7 +89,7 @@ def in_city(cells: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
 
 def _temperature_number(value):
     """Temperature text as an exact decimal, NULL unless it is a number with a dot decimal point."""
-    return F.when(value.rlike(NUMBER_WITH_DOT), value.try_cast("decimal(38,18)"))
+    return F.when(value.rlike(NUMBER_WITH_DOT), value.try_cast("decimal(28,8)"))
 
 
 def _mean(number):

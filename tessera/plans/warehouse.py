@@ -130,7 +130,7 @@ def insert_twice(spark: SparkSession, departments: DataFrame, table: str) -> Dat
 def delimited_table(spark: SparkSession, employees: DataFrame, table: str) -> DataFrame:
     """Keep staff as comma-separated text with declared types and read it back.
 
-    NULL is written as ``\\N`` and the empty string as a quoted empty field; quotes inside
+    NULL is written as a marker of control characters and the empty string as a quoted empty field; quotes inside
     values are doubled and nothing is trimmed, so every value survives the round trip.
     """
     options = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}

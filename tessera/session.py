@@ -1,14 +1,12 @@
 """Session helpers: building a session for local runs and finding shared work folders.
 
 Jobs that must write (tables, streaming progress, lineage cuts) place their files under the
-shared folder the cluster names in ``spark.checkpoint.dir``.  Only when the session leaves it
-unset (a laptop or a test) do we pick a fresh local folder and register it.
+shared folder the cluster names in ``spark.checkpoint.dir``, or next to the tables in the
+session's warehouse where that is unset.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,11 +32,20 @@ def build_session(app_name: str = "tessera", master: str = "local[*]", shuffle_p
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; registers a fresh local one only if unset."""
+    """The session's shared checkpoint folder; if unset, a new one in the warehouse is registered.
+
+    Raises ValueError where that would be a disk of one machine, but executors run on others.
+    """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tessera-checkpoints-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        default = sc._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        on_one_disk = warehouse.startswith("file:") or ("://" not in warehouse and default.startswith("file:"))
+        one_machine = sc.master == "local" or sc.master.startswith("local[")
+        if on_one_disk and not one_machine:
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        root = f"{warehouse.rstrip('/')}/_work-{uuid.uuid4().hex[:12]}"
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -46,12 +53,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder no other run uses, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote file systems."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -1,7 +1,7 @@
 """Text-file sources and sinks: typed CSV with a header, JSON Lines, plain text lines.
 
 CSV options are chosen so a write followed by a read returns the same rows: NULL is written
-as ``\\N`` and the empty string as a quoted empty field, quotes inside values are doubled,
+as a marker of control characters and the empty string as a quoted empty field, quotes inside values are doubled,
 values are never trimmed, and records may span lines.  Reads always take a declared schema,
 which skips the extra pass over the data that type inference needs.
 """
@@ -18,7 +18,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
+    "nullValue": "\x1aNULL\x1a",
+    "lineSep": "\n",
     "mode": "PERMISSIVE",
 }
 

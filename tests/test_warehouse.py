@@ -85,3 +85,13 @@ def test_merge_in_two_parts_equals_one_merge(spark, mid_dir):
     sales.merge_latest_job(spark, feed.where("line_id % 2 = 1"), kept).collect()
     parts = sorted(map(tuple, sales.merge_latest_job(spark, feed.where("line_id % 2 = 0"), kept).collect()))
     assert parts == whole
+
+
+def test_delimited_text_keeps_line_breaks_and_marker_like_names(spark):
+    # Made-up names with every kind of line break and the usual text for NULL.
+    odd = ["a\rb", "a\r\nb", "a\nb", "\\N", "", None, ' "q", ', "NULL"]
+    rows = [(i, odd[i % len(odd)], 30, 1, 100) for i in range(50)]
+    staff = spark.createDataFrame(rows, "id bigint, name string, age int, department_id int, salary int")
+    database = W.fresh_database(spark, "odd_names")
+    back = W.delimited_table(spark, staff.coalesce(1), f"{database}.staff")
+    assert sorted((r.id, r.name) for r in back.collect()) == [(r[0], r[1]) for r in rows]
