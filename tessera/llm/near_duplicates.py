@@ -76,11 +76,15 @@ def minhashes(grams: np.ndarray) -> np.ndarray:
     return (least >> np.uint32(16)).astype("<u2")
 
 
+def _total(grams: np.ndarray) -> int:
+    return int(mix64(grams).sum(dtype=np.uint64).astype(np.int64))
+
+
 def _sketch(column: pa.Array) -> pa.Array:
     n, first, second, sketch = [], [], [], []
     for grams in ngrams(as_text(column)):
         n.append(len(grams))
-        first.append(int(mix64(grams).sum(dtype=np.uint64).astype(np.int64)))
+        first.append(_total(grams))
         second.append(int(mix64(grams ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64).astype(np.int64)))
         sketch.append(minhashes(grams).tobytes())
     return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
@@ -88,7 +92,10 @@ def _sketch(column: pa.Array) -> pa.Array:
 
 
 def _grams(column: pa.Array) -> pa.Array:
-    return pa.array([g.view(np.uint8).reshape(-1, 8)[:, :KEPT].tobytes() for g in ngrams(as_text(column))], pa.binary())
+    found = list(ngrams(as_text(column)))
+    return pa.StructArray.from_arrays([
+        pa.array([_total(g) for g in found], pa.int64()),
+        pa.array([g.view(np.uint8).reshape(-1, 8)[:, :KEPT].tobytes() for g in found], pa.binary())], ["set_a", "grams"])
 
 
 def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> list[tuple[int, int]]:
@@ -173,11 +180,11 @@ def links(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) ->
     buckets = (members.groupBy("key", "band").agg(F.count("*").alias("n"), *same).where("n > 1")
                .groupBy("n", "same_1", "same_2").agg(F.min(F.struct("band", "key")).alias("first")))
     members = stored(spark, members.join(buckets.select("first.*", "n"), ["key", "band"]), "near-members")
+    # called nondeterministic, the function waits for the join and reads only the texts that meet others
+    grams = F.arrow_udf(_grams, "struct<set_a:bigint,grams:binary>").asNondeterministic()
     texts = (members.select("node").distinct().join(docs, F.col("node.doc").eqNullSafe(F.col("doc_id")))
-             .select("node", F.arrow_udf(_sketch, "struct<n:bigint,set_a:bigint,set_b:bigint,sketch:binary>")("text")
-                     .alias("s"), F.arrow_udf(_grams, "binary")("text").alias("grams"))
-             .where("s.set_a = node.set").select("node", "s.sketch", "grams").dropDuplicates(["node"]))
-    texts = texts.join(classes.select("node", "size"), "node")
+             .select("node", grams("text").alias("g")).where("g.set_a = node.set").select("node", "g.grams").dropDuplicates(["node"]))
+    texts = texts.join(classes.select("node", "size", "sketch"), "node")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     work = (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
