@@ -33,13 +33,15 @@ from tessera.sources.tables import read_table
 #: Largest distance between the first and last letter of a triple, and the discount per letter.
 SPAN = 4
 DECAY = 0.7
-CODES = 1 << 18
+CODES = 1 << 16
 LANDMARKS = 192
 #: Labelled documents of each kind to learn from: one half for sentences, one for probabilities.
 DOCUMENTS = 6_000
 SENTENCES = 30_000
 NEGATIVES = 10_000
 ROUNDS = 2
+#: Words taken apart together.
+AT_ONCE = 10_000
 #: Letters of a stem that alone can make a word suspicious.
 STEM = 5
 LETTER_RUN = 4
@@ -78,8 +80,8 @@ def triples(texts: list[str]) -> Triples:
             continue
         same = np.flatnonzero(word[b:] == word[:-b])
         code = (letters[same] * np.uint32(0x9E3779B1) + letters[same + a]) * np.uint32(0x85EBCA6B) + letters[same + b]
-        code = (code ^ (code >> np.uint32(15))) * np.uint32(0xC2B2AE35) >> np.uint32(14)
-        found.append((word[same], code, np.full(len(same), weight)))
+        code = (code ^ (code >> np.uint32(15))) * np.uint32(0xC2B2AE35) >> np.uint32(16)
+        found.append((word[same].astype(np.int32), code, np.full(len(same), weight, np.float32)))
     if not found:
         return Triples(np.zeros(0, int), np.zeros(0, int), np.zeros(0), len(texts))
     word, code, weight = map(np.concatenate, zip(*found, strict=True))
@@ -98,7 +100,8 @@ class Machine:
 
     def margins(self, texts: list[str]) -> np.ndarray:
         """The margin of each word; harmless words reach -1 at least."""
-        return np.maximum(triples(texts).scores(self.weights) + self.bias, -1)
+        parts = [triples(texts[i:i + AT_ONCE]).scores(self.weights) for i in range(0, len(texts), AT_ONCE)]
+        return np.maximum(np.concatenate([*parts, np.zeros(0)]) + self.bias, -1)
 
     def worst(self, texts: pa.Array) -> np.ndarray:
         """The margin of the most toxic word of each text."""
@@ -181,21 +184,21 @@ def fit_words(toxic: list[list[str]], clean: list[list[str]], landmarks: int = L
 
     negative = np.flatnonzero(count[0] > 0)
     negative = negative[:: max(1, len(negative) // NEGATIVES)]
-    everything, seen = triples(vocabulary), np.flatnonzero(count[1] > 1)
-    weights = np.zeros(CODES)
+    seen = np.flatnonzero(count[1] > 1)
     for _ in range(ROUNDS):
         chosen = np.concatenate([positive, negative])
         y = np.concatenate([np.ones(len(positive)), -np.ones(len(negative))])
         balance = np.where(y > 0, len(negative) / max(len(positive), 1) / 4, 1.0)
         w = squared_hinge(mapped(chosen), y, balance)
         weights = table.T @ (root @ w[:-1])
-        margins = everything.scores(weights) + w[-1]
+        machine = Machine(weights.astype(np.float32), float(w[-1]))
+        margins = machine.margins(vocabulary)
         worst = {kind: np.unique([s[int(margins[s].argmax())] for s in coded[kind]]) for kind in (0, 1)}
         found = worst[1][(margins[worst[1]] > 0) & (count[0, worst[1]] == 0)]
         positive = np.union1d(positive, found[np.isin(found, seen)])
         hard = worst[0][np.argsort(-margins[worst[0]])[:NEGATIVES // 4]]
         negative = np.setdiff1d(np.union1d(negative, hard), positive)
-    return Machine(weights.astype(np.float32), float(w[-1]))
+    return machine
 
 
 def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
