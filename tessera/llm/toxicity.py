@@ -232,8 +232,8 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, documents: in
     sample = stored(spark, docs.select("doc_id", "text").where((chance < most) & F.col("text").isNotNull())
                     .join(known, "doc_id").where(chance < share).withColumn("half", F.hash("doc_id") % 2 == 0),
                     "toxicity-sample")
-    split = (sample.where("half").select("toxic", F.explode(F.split("text", r"[.!?\n]+")).alias("sentence"))
-             .where("length(sentence) > 2").distinct())
+    split = stored(spark, sample.where("half").select("toxic", F.explode(F.split("text", r"[.!?\n]+")).alias("sentence"))
+                   .where("length(sentence) > 2").distinct(), "toxicity-sentences")
     found = {}
     for kind in (0, 1):
         of = split.where(F.col("toxic") == kind)
