@@ -3,8 +3,8 @@
 Documents with equal sets form one class and are compared once.  Classes that share a band of
 MinHash values meet in a bucket; large buckets are cut into blocks that meet pairwise.  A pair is
 looked at in the first band it shares.  Its MinHash values are compared a few at a time, and it is
-dropped once the posterior probability of reaching the threshold falls below ``TOLERANCE``; for the
-rest the similarity is computed from the full sets.  Only counts and one edge per document leave a
+dropped once the posterior probability of reaching the threshold falls below ``TOLERANCE``.  Only for
+the rest texts are read again, and the similarity is computed from the full sets.  Only counts and one edge per document leave a
 bucket, so groups of many near copies do not turn into rows for all their pairs.
 
 Texts of fewer than five words have one n-gram of all their words.  Null texts and texts without
@@ -14,6 +14,7 @@ a word are like no other.  Repeated rows are copies of each other.  A null doc_i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,8 @@ ROWS = 5
 STEP = 32
 #: Classes in a block of a large bucket.
 BLOCK = 128
+#: Candidates whose ids are sent to every executor (about 50 MB); with more, the texts are shuffled to them.
+BROADCAST = 1_000_000
 #: Bytes kept of each n-gram's hash.
 KEPT = 5
 
@@ -58,10 +61,10 @@ def ngrams(texts: pa.Array, size: int = WORDS) -> Iterator[np.ndarray]:
             if end - start >= size:
                 yield np.unique(joined[start:end - size + 1])
             elif end > start:
-                short = hashes[start]
+                short = hashes[start:start + 1]
                 for h in hashes[start + 1:end]:
                     short = mix64(short) + h
-                yield np.array([short + np.uint64(end - start)])
+                yield short + np.uint64(end - start)
             else:
                 yield np.zeros(0, np.uint64)
             start = end
@@ -98,6 +101,7 @@ def _grams(column: pa.Array) -> pa.Array:
         pa.array([g.view(np.uint8).reshape(-1, 8)[:, :KEPT].tobytes() for g in found], pa.binary())], ["set_a", "grams"])
 
 
+@cache
 def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> list[tuple[int, int]]:
     """After how many hash values a pair needs how many equal ones to stay in the race."""
     out = []
@@ -107,18 +111,25 @@ def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) ->
     return out
 
 
-def linked(sketches: np.ndarray, sets: list[bytes], across: np.ndarray, band: int, threshold: float) -> np.ndarray:
-    """The symmetric matrix of links first met in ``band`` between classes with different ``across`` marks."""
+def promising(sketches: np.ndarray, across: np.ndarray, band: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs with different ``across`` marks that first meet in ``band`` and may well reach the threshold."""
     left, right = np.nonzero(across)
+    shared = (sketches[left, ROWS * band:ROWS * (band + 1)] == sketches[right, ROWS * band:ROWS * (band + 1)]).all(axis=1)
+    left, right = left[shared], right[shared]
     equal = sketches[left] == sketches[right]
-    shared = equal.reshape(len(left), BANDS, ROWS).all(axis=2)
-    ours = shared[:, band] & ~shared[:, :band].any(axis=1)
+    ours = ~equal[:, :ROWS * band].reshape(len(left), band, ROWS).all(axis=2).any(axis=1)
     left, right, equal = left[ours], right[ours], equal[ours]
     matches = np.zeros(len(left), int)
     for seen, needed in least_matches(threshold):
         matches += equal[:, seen - STEP:seen].sum(axis=1)
         stay = matches >= needed
         left, right, equal, matches = left[stay], right[stay], equal[stay], matches[stay]
+    return left, right
+
+
+def linked(sketches: np.ndarray, sets: list[bytes], across: np.ndarray, band: int, threshold: float) -> np.ndarray:
+    """The symmetric matrix of links first met in ``band`` between classes with different ``across`` marks."""
+    left, right = promising(sketches, across, band, threshold)
     out = np.zeros(across.shape, bool)
     if not len(left):
         return out
@@ -179,27 +190,45 @@ def links(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) ->
     same = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"same_{i}") for i in (1, 2)]
     buckets = (members.groupBy("key", "band").agg(F.count("*").alias("n"), *same).where("n > 1")
                .groupBy("n", "same_1", "same_2").agg(F.min(F.struct("band", "key")).alias("first")))
-    members = stored(spark, members.join(buckets.select("first.*", "n"), ["key", "band"]), "near-members")
-    # called nondeterministic, the function waits for the join and reads only the texts that meet others
-    grams = F.arrow_udf(_grams, "struct<set_a:bigint,grams:binary>").asNondeterministic()
-    texts = (members.select("node").distinct().join(docs, F.col("node.doc").eqNullSafe(F.col("doc_id")))
-             .select("node", grams("text").alias("g")).where("g.set_a = node.set").select("node", "g.grams").dropDuplicates(["node"]))
-    texts = texts.join(classes.select("node", "size", "sketch"), "node")
+    members = members.join(buckets.select("first.*", "n"), ["key", "band"])
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    work = (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select("node", "key", "band", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-            .join(texts, "node").select("key", "band", "low", "high", "own", "node.*", "size", "sketch", "grams"))
     unit = ["key", "low", "high"]
+    work = (members.join(classes.select("node", "sketch"), "node")
+            .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select("node.*", "key", "band", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "sketch"))
+
+    def marks(group: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
+        """Sketches of a unit's classes, which pairs are its own, and its band."""
+        own, low, high = (group.column(c).to_numpy() for c in ("own", "low", "high"))
+        across = np.triu(np.ones((len(own), len(own)), bool), 1)
+        if low[0] != high[0]:
+            across &= own[:, None] != own[None]
+        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), "<u2").reshape(len(own), -1)
+        return sketches, across, int(group.column("band")[0].as_py())
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, unit):
+            stay = np.unique(np.concatenate(promising(*marks(group), threshold)))
+            if len(stay):
+                yield from group.take(pa.array(stay)).drop_columns("sketch").combine_chunks().to_batches()
+
+    work = stored(spark, work.repartition(*unit).sortWithinPartitions(*unit).mapInArrow(
+        prune, "doc long, set long, key long, band int, own int, low int, high int"), "near-candidates")
+    work = work.withColumn("node", F.struct("doc", "set"))
+    wanted = work.select("node").distinct()
+    if wanted.count() <= BROADCAST:
+        wanted = F.broadcast(wanted)
+    # called nondeterministic, the function waits for the join and reads only the texts of candidates
+    grams = F.arrow_udf(_grams, "struct<set_a:bigint,grams:binary>").asNondeterministic()
+    texts = (docs.join(wanted, F.col("node.doc").eqNullSafe(F.col("doc_id")))
+             .select("node", grams("text").alias("g")).where("g.set_a = node.set").select("node", "g.grams").dropDuplicates(["node"]))
+    work = work.join(texts.join(classes.select("node", "size", "sketch"), "node"), "node").drop("node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, unit):
-            own, low, high = (group.column(c).to_numpy() for c in ("own", "low", "high"))
-            across = np.triu(np.ones((len(own), len(own)), bool), 1)
-            if low[0] != high[0]:
-                across &= own[:, None] != own[None]
-            sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), "<u2").reshape(len(own), -1)
-            near = linked(sketches, group.column("grams").to_pylist(), across, int(group.column("band")[0].as_py()), threshold)
+            sketches, across, band = marks(group)
+            near = linked(sketches, group.column("grams").to_pylist(), across, band, threshold)
             has = np.flatnonzero(near.any(axis=1))
             if not len(has):
                 continue
