@@ -117,12 +117,14 @@ def candidates(spark: SparkSession, docs: DataFrame, keep: list[str]) -> DataFra
 
 def judge(hits: DataFrame, forest: PipelineModel, keep: list[str]) -> DataFrame:
     """One row per candidate: ``keep``, its number in the text, start, length, score and ``is_secret``."""
-    at = F.posexplode("scan_found").alias("number", "value")
-    rows = hits.select(*keep, "scan_row", "scan_between", at)
+    def finding(value: Column, number: Column) -> Column:
+        before, after = F.get("scan_between", number), F.get("scan_between", number + 1)
+        return F.struct(number.alias("number"), value.alias("value"), F.length(before).alias("gap"),
+                        F.right(before, F.lit(BEFORE)).alias("before"), F.left(after, F.lit(AFTER)).alias("after"))
+
+    # cut to the neighbouring words inside the row, so that no finding carries its whole text along
+    rows = hits.select(*keep, "scan_row", F.inline(F.transform("scan_found", finding)))
     order = Window.partitionBy("scan_row").orderBy("number")
-    before, after = F.get("scan_between", F.col("number")), F.get("scan_between", F.col("number") + 1)
-    rows = rows.select(*keep, "scan_row", "number", "value", F.length(before).alias("gap"),
-                       F.right(before, F.lit(BEFORE)).alias("before"), F.left(after, F.lit(AFTER)).alias("after"))
     rows = rows.withColumn("start", F.sum(F.col("gap") + F.length("value")).over(order) - F.length("value"))
     scored = forest.transform(rows.withColumns(features(F.col("value"), F.col("before"), F.col("after"))))
     score = F.get(vector_to_array("probability"), F.lit(1))
