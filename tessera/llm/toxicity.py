@@ -4,8 +4,10 @@ Two words are alike as far as they share letter triples in order, gaps allowed a
 ``idi-ot`` and ``idxiot`` stay close to ``idiot`` and unseen endings close to known stems.  The
 kernel is reduced to a few landmark words (Nyström) and a linear SVM is trained there.  Training
 sentences carry the label of their document; as most sentences of a toxic document are harmless,
-each round keeps only the most suspicious word of a sentence as its example.  A text scores as its
-worst word does, mapped to a probability on labelled texts.
+the first examples are words whose stems stand in toxic sentences significantly more often than in clean ones
+of the same language, and each round adds the most suspicious words of sentences.  A stem may also come about by
+chance in clean texts, so a text is judged by its worst word, by all its suspicious words together and by its length;
+labelled texts tell how these map to a probability.
 
 Because the kernel is a sum over triples, the trained machine folds into one weight per triple, so
 scoring costs the same however many landmarks there are.  Symbols inside words are dropped and
@@ -17,7 +19,8 @@ kinds of labels every text scores 0.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from array import array
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +47,10 @@ ROUNDS = 2
 AT_ONCE = 10_000
 #: Letters of a stem that alone can make a word suspicious.
 STEM = 5
+#: Standard deviations above chance from which a stem is suspicious; millions of stems stay below it by chance.
+SURPRISE = 6.0
+#: Languages whose rates are told apart; the rarer ones share one.
+LANGUAGES = 16
 LETTER_RUN = 4
 
 STEPS = [(a, b, DECAY ** (b - 2)) for b in range(2, SPAN + 1) for a in range(1, b)]
@@ -91,11 +98,11 @@ def triples(texts: list[str]) -> Triples:
 
 @dataclass(frozen=True)
 class Machine:
-    """A weight for each triple, and how its margins map to probabilities."""
+    """A weight for each triple, and how the evidence in a text maps to a probability."""
 
     weights: np.ndarray
     bias: float = 0.0
-    slope: float = 1.0
+    slopes: np.ndarray = field(default_factory=lambda: np.array([1.0, 0.0, 0.0]))
     shift: float = 0.0
 
     def margins(self, texts: list[str]) -> np.ndarray:
@@ -103,29 +110,36 @@ class Machine:
         parts = [triples(texts[i:i + AT_ONCE]).scores(self.weights) for i in range(0, len(texts), AT_ONCE)]
         return np.maximum(np.concatenate([*parts, np.zeros(0)]) + self.bias, -1)
 
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """For each text its worst margin and, as logarithms, the sum of its suspicious margins and its number of words.
+
+        The length only tells how many suspicious words chance explains; without any it is left at 0.
+        """
+        worst, total, size = np.full(len(texts), -1.0), np.zeros(len(texts)), np.zeros(len(texts))
+        rows, codes, distinct = words(texts)
+        if len(rows):
+            lowered = pc.utf8_lower(distinct)
+            margins = self.margins(lowered.to_pylist())[codes]
+            single = (pc.utf8_length(distinct).to_numpy(zero_copy_only=False) == 1)[codes]
+            starts = np.flatnonzero(single & np.r_[True, ~single[:-1] | (rows[1:] != rows[:-1])])
+            if len(starts):
+                stops = np.flatnonzero(single & np.r_[~single[1:] | (rows[1:] != rows[:-1]), True]) + 1
+                long = stops - starts >= LETTER_RUN
+                runs = ["".join(lowered.take(pa.array(codes[a:b])).to_pylist())
+                        for a, b in zip(starts[long], stops[long], strict=True)]
+                if runs:
+                    rows, margins = np.r_[rows, rows[starts[long]]], np.r_[margins, self.margins(runs)]
+            np.maximum.at(worst, rows, margins)
+            total = np.bincount(rows, np.maximum(margins, 0), len(texts))
+            size = np.bincount(rows, minlength=len(texts))
+        return np.stack([worst, np.log1p(total), np.log1p(size) * (total > 0)], axis=1)
+
     def worst(self, texts: pa.Array) -> np.ndarray:
         """The margin of the most toxic word of each text."""
-        out = np.full(len(texts), -1.0)
-        rows, codes, distinct = words(texts)
-        if not len(rows):
-            return out
-        lowered = pc.utf8_lower(distinct)
-        margins = self.margins(lowered.to_pylist())[codes]
-        single = (pc.utf8_length(distinct).to_numpy(zero_copy_only=False) == 1)[codes]
-        starts = np.flatnonzero(single & np.r_[True, ~single[:-1] | (rows[1:] != rows[:-1])])
-        if len(starts):
-            stops = np.flatnonzero(single & np.r_[~single[1:] | (rows[1:] != rows[:-1]), True]) + 1
-            long = stops - starts >= LETTER_RUN
-            runs = ["".join(lowered.take(pa.array(codes[a:b])).to_pylist())
-                    for a, b in zip(starts[long], stops[long], strict=True)]
-            if runs:
-                np.maximum.at(out, rows[starts[long]], self.margins(runs))
-        first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-        out[rows[first]] = np.maximum(out[rows[first]], np.maximum.reduceat(margins, first))
-        return out
-
-    def probability(self, margins: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.shift, -30, 30)))
+        return self.evidence(texts)[:, 0]
+
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(evidence @ self.slopes + self.shift, -30, 30)))
 
 
 def squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -141,34 +155,75 @@ def squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
     return w
 
 
+def stems(vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a word and a stem in it, by number; a stem at the start of words is one of its own."""
+    numbers: dict[str, int] = {}
+    word, stem = array("i"), array("i")
+    for i, text in enumerate(vocabulary):
+        marked = f"^{text}"
+        for part in dict.fromkeys(marked[at:at + STEM + 1] for at in range(max(1, len(marked) - STEM))):
+            word.append(i)
+            stem.append(numbers.setdefault(part, len(numbers)))
+    return np.frombuffer(word, np.int32), np.frombuffer(stem, np.int32)
+
+
+def surprise(held: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """How far toxic sentences hold stems more often than clean ones of the same language.
+
+    ``held`` (stem, language, kind) and ``total`` (language, kind) count words.  The result is the signed root of
+    the likelihood ratio, about a standard normal deviate for stems that tell nothing; the highest language counts.
+    """
+    rate = total / np.maximum(total.sum(axis=1, keepdims=True), 1)
+    usual = held.sum(axis=2, keepdims=True) * rate
+    ratio = 2 * (held * np.log(np.maximum(held, 1e-9) / np.maximum(usual, 1e-9))).sum(axis=2)
+    return (np.sqrt(np.maximum(ratio, 0)) * np.sign(held[:, :, 1] - usual[:, :, 1])).max(axis=1)
+
+
 def suspicious(vocabulary: list[str], count: np.ndarray) -> np.ndarray:
-    """Words with a stem that toxic sentences hold far more often than chance explains.
+    """Words with a stem that toxic sentences hold more often than chance explains.
 
-    ``count`` has the number of clean and of toxic sentences for each word.  The stems most typical
-    of clean sentences show what chance alone brings about.
+    ``count`` has the number of clean and of toxic sentences for each language, kind and word.  The most telling stem
+    is taken first and its words are set aside, so that stems which only overlap with it do not count.
     """
-    stems: dict[str, list[int]] = {}
-    for i, word in enumerate(vocabulary):
-        for start in range(max(1, len(word) - STEM + 1)):
-            stems.setdefault(word[start:start + STEM], []).append(i)
-    held = np.array([count[:, words].sum(axis=1) for words in stems.values()], float)
-    usual = held.sum(axis=1, keepdims=True) * count.sum(axis=1) / count.sum()
-    surprise = (held * np.log(np.maximum(held, 1e-9) / usual)).sum(axis=1) * np.sign(held[:, 1] - usual[:, 1])
-    chosen = (surprise > max(-surprise.min(), 5)) & (held[:, 1] > 20 * held[:, 0])
-    return np.unique([i for c, words in zip(chosen, stems.values(), strict=True) if c for i in words if not count[0, i]]).astype(int)
-
-
-def fit_words(toxic: list[list[str]], clean: list[list[str]], landmarks: int = LANDMARKS) -> Machine:
-    """A machine learned from the words of toxic and clean sentences."""
+    word, stem = stems(vocabulary)
+    by_word = np.searchsorted(word, np.arange(len(vocabulary) + 1))
+    order = np.argsort(stem, kind="stable")
+    by_stem = np.searchsorted(stem[order], np.arange(stem.max(initial=-1) + 2))
+    total = count.sum(axis=2).astype(float)
+    held = np.stack([np.bincount(stem, c[word], len(by_stem) - 1) for c in count.reshape(-1, len(vocabulary))], axis=1)
+    held = held.reshape(-1, *total.shape)
+    score = surprise(held, total)
+    free = np.ones(len(vocabulary), bool)
+    while len(score) and score[best := int(score.argmax())] > SURPRISE:
+        own = word[order[by_stem[best]:by_stem[best + 1]]]
+        own = own[free[own]]
+        free[own] = False
+        for i in own:
+            held[stem[by_word[i]:by_word[i + 1]]] -= count[:, :, i]
+        touched = np.unique(np.concatenate([stem[by_word[i]:by_word[i + 1]] for i in own]))
+        score[touched] = surprise(held[touched], total)
+        score[best] = 0
+    return np.flatnonzero(~free)
+
+
+def fit_words(toxic: list[list[str]], clean: list[list[str]], languages: tuple[list[int], list[int]] | None = None,
+              landmarks: int = LANDMARKS) -> Machine:
+    """A machine learned from the words of toxic and clean sentences; ``languages`` has a number for each of them."""
     vocabulary = sorted({w for s in toxic for w in s} | {w for s in clean for w in s})
     index = {w: i for i, w in enumerate(vocabulary)}
-    coded = {kind: [[index[w] for w in set(s)] for s in sentences if s] for kind, sentences in ((0, clean), (1, toxic))}
-    count = np.stack([np.bincount([i for s in coded[k] for i in s], minlength=len(vocabulary)) for k in (0, 1)])
-    positive = suspicious(vocabulary, count)
+    coded = {kind: [[index[w] for w in set(s)] for s in sentences] for kind, sentences in ((0, clean), (1, toxic))}
+    spoken = languages or ([0] * len(toxic), [0] * len(clean))
+    rates = np.zeros((max([*spoken[0], *spoken[1]], default=0) + 1, 2, len(vocabulary)), np.int32)
+    for kind, of in ((1, spoken[0]), (0, spoken[1])):
+        np.add.at(rates, (np.repeat(np.array(of, int), [len(s) for s in coded[kind]]), kind,
+                          np.array([i for s in coded[kind] for i in s], int)), 1)
+    coded = {kind: [s for s in sentences if s] for kind, sentences in coded.items()}
+    count = rates.sum(axis=0)
+    positive = suspicious(vocabulary, rates)
     if not len(positive):
         return Machine(np.zeros(CODES, np.float32), -1.0)
     common = np.argsort(-count[0], kind="stable")
-    every = np.unique(np.concatenate([positive[:landmarks // 2], common[:landmarks // 4],
+    every = np.unique(np.concatenate([positive[np.argsort(-count[1, positive], kind="stable")][:landmarks // 2], common[:landmarks // 4],
                                       common[::max(1, len(common) // (landmarks // 4))][:landmarks // 4]]))
     table = np.zeros((len(every), CODES), np.float32)
     marks = triples([vocabulary[i] for i in every])
@@ -183,7 +238,7 @@ def fit_words(toxic: list[list[str]], clean: list[list[str]], landmarks: int = L
         return np.c_[kernel @ root, np.ones(len(chosen))]
 
     negative = np.flatnonzero(count[0] > 0)
-    negative = negative[:: max(1, len(negative) // NEGATIVES)]
+    negative = np.setdiff1d(negative[:: max(1, len(negative) // NEGATIVES)], positive)
     seen = np.flatnonzero(count[1] > 1)
     for _ in range(ROUNDS):
         chosen = np.concatenate([positive, negative])
@@ -201,16 +256,16 @@ def fit_words(toxic: list[list[str]], clean: list[list[str]], landmarks: int = L
     return machine
 
 
-def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of a logistic curve through labelled margins, softened targets."""
+def logistic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and shift of a logistic curve through the evidence in labelled texts, softened targets."""
     target = np.where(y > 0, (y.sum() + 1) / (y.sum() + 2), 1 / ((y == 0).sum() + 2))
-    design, w = np.c_[x, np.ones(len(x))], np.zeros(2)
+    design, w = np.c_[x, np.ones(len(x))], np.zeros(x.shape[1] + 1)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2),
+        step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(len(w)),
                                design.T @ (target - p) - 1e-3 * w)
         w = w + np.clip(step, -5, 5)
-    return float(w[0]), float(w[1])
+    return w[:-1], float(w[-1])
 
 
 def sentence_words(column: pa.Array) -> list[list[str]]:
@@ -225,46 +280,52 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, documents: in
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic is not null").join(docs.select("doc_id"), "doc_id")
     per_kind = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if not per_kind.get(1) or not per_kind.get(0):
-        return Machine(np.zeros(CODES, np.float32), -1.0, 0.0, -30.0)
+        return Machine(np.zeros(CODES, np.float32), -1.0, np.zeros(3), -30.0)
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     share = F.when(F.col("toxic") == 1, documents / per_kind[1]).otherwise(documents / per_kind[0])
     most = documents / min(per_kind[0], per_kind[1])
-    sample = stored(spark, docs.select("doc_id", "text").where((chance < most) & F.col("text").isNotNull())
+    spoken = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
+    sample = stored(spark, docs.select("doc_id", "text", spoken.alias("lang")).where((chance < most) & F.col("text").isNotNull())
                     .join(known, "doc_id").where(chance < share).withColumn("half", F.hash("doc_id") % 2 == 0),
                     "toxicity-sample")
-    split = stored(spark, sample.where("half").select("toxic", F.explode(F.split("text", r"[.!?\n]+")).alias("sentence"))
+    split = stored(spark, sample.where("half").select("toxic", "lang", F.explode(F.split("text", r"[.!?\n]+")).alias("sentence"))
                    .where("length(sentence) > 2").distinct(), "toxicity-sentences")
-    found = {}
+    usual = [r["lang"] for r in split.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES - 1).collect()]
+    found, languages = {}, {}
     for kind in (0, 1):
         of = split.where(F.col("toxic") == kind)
         part = F.pmod(F.xxhash64("sentence"), F.lit(1_000_003)) / 1_000_003
-        found[kind] = sentence_words(of.where(part < sentences / max(of.count(), 1)).select("sentence").toArrow().column(0))
-    machine = fit_words(found[1], found[0])
-    margins = sample.where("not half").select("toxic", margin(machine, "text").alias("margin")).toArrow()
-    kinds = margins.column("toxic").to_numpy()
-    slope, shift = logistic(margins.column("margin").to_numpy(), kinds) if len(set(kinds)) == 2 else (4.0, 0.0)
+        table = of.where(part < sentences / max(of.count(), 1)).select("sentence", "lang").toArrow()
+        found[kind] = sentence_words(table.column("sentence"))
+        languages[kind] = pc.fill_null(pc.index_in(table.column("lang"), pa.array(usual, pa.string())), len(usual)).to_pylist()
+    machine = fit_words(found[1], found[0], (languages[1], languages[0]))
+    seen = sample.where("not half").select("toxic", evidence(machine, "text").alias("evidence")).toArrow()
+    kinds = seen.column("toxic").to_numpy()
+    slopes, shift = machine.slopes * 4, 0.0
+    if len(set(kinds)) == 2:
+        slopes, shift = logistic(np.array(seen.column("evidence").to_pylist(), float), kinds)
     # classes were sampled at different rates; the shift puts the usual share back
-    usual = min(1, documents / per_kind[1]) / min(1, documents / per_kind[0])
-    return Machine(machine.weights, machine.bias, max(slope, 0.0), shift - float(np.log(usual)))
+    rates = min(1, documents / per_kind[1]) / min(1, documents / per_kind[0])
+    return Machine(machine.weights, machine.bias, slopes, shift - float(np.log(rates)))
 
 
-def _worst(machine: Machine, column: pa.Array) -> np.ndarray:
-    return np.concatenate([machine.worst(part) for part in slices(as_text(column), 4 << 20)] or [np.zeros(0)])
+def _evidence(machine: Machine, column: pa.Array) -> np.ndarray:
+    return np.concatenate([machine.evidence(part) for part in slices(as_text(column), 4 << 20)] or [np.zeros((0, 3))])
 
 
-def margin(machine: Machine, text: Column | str) -> Column:
-    """The margin of the most toxic word of a text."""
-    return F.arrow_udf(lambda column: pa.array(_worst(machine, column)), "double")(text)
+def evidence(machine: Machine, text: Column | str) -> Column:
+    """What speaks for a text being toxic, see ``Machine.evidence``."""
+    return F.arrow_udf(lambda column: pa.array(list(_evidence(machine, column)), pa.list_(pa.float64())), "array<double>")(text)
 
 
 def toxicity(machine: Machine, text: Column | str) -> Column:
     """The probability that a text is labelled toxic."""
-    return F.arrow_udf(lambda column: pa.array(machine.probability(_worst(machine, column))), "double")(text)
+    return F.arrow_udf(lambda column: pa.array(machine.probability(_evidence(machine, column))), "double")(text)
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a machine trained on the labelled ones of the training folds."""
-    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    docs = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
     machine = learn(spark, docs.where(~held_out("doc_id")), read_table(spark, folder, "labels"))
     scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity(machine, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
