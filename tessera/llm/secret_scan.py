@@ -1,9 +1,10 @@
 """Find credentials in texts and sort out look-alikes with a random forest.
 
-Every long run of key-like characters with a digit is a candidate.  The forest judges it by
+Every long run of key-like characters with a digit is a candidate.  The name in ``name=value`` belongs to the words before the candidate.  The forest judges it by
 length, changes between kinds of characters, share covered by dictionary words, signs of a path and the words next to it.  It is
 trained on labelled findings; ``sample_findings`` builds such a set by placing invented credentials
-and common look-alikes (hashes, identifiers, file names, placeholders) among words of real texts.
+and common look-alikes (hashes, identifiers, file names, placeholders) among words of real texts and finding them there
+as in any other text.
 
 Null and empty texts have no findings.  Repeated rows are scanned each on their own.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import stored
 from tessera.sources.tables import read_table
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,64}[0-9])[A-Za-z0-9_+/=-]{16,}"
+CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?"
 CREDENTIAL_WORDS = r"(?i)(key|token|secret|passw|pwd|credential|auth|bearer|login)\W*\w{0,12}\W*$"
 HARMLESS_WORDS = r"(?i)(commit|sha-?\d*|md5|uuid|guid|hash|checksum|digest|version|build|revision|order|session|trace|id)\W*$"
 PATH_BEFORE = r"(https?:|[/\\.])\S*$"
@@ -57,16 +58,29 @@ def features(value: Column, before: Column, after: Column) -> dict[str, Column]:
     }
 
 
+def split_up(text: Column | str) -> tuple[Column, Column]:
+    """The candidates in a text, and the stretches before, between and after them."""
+    return F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), F.split(text, CANDIDATE, -1)
+
+
+def in_context(found: str, between: str) -> Column:
+    """The candidates of a text, each with its number, the characters since the last one and its neighbouring words."""
+    def finding(value: Column, number: Column) -> Column:
+        gap, after = F.get(between, number), F.get(between, number + 1)
+        # a name that is a candidate itself still counts as context of its value
+        last = F.when(number > 0, F.get(found, number - 1)).otherwise("")
+        return F.struct(number.alias("number"), value.alias("value"), F.length(gap).alias("gap"),
+                        F.right(F.concat(last, gap), F.lit(BEFORE)).alias("before"), F.left(after, F.lit(AFTER)).alias("after"))
+
+    return F.transform(found, finding)
+
+
 def sample_findings(docs: DataFrame, findings: int = FINDINGS) -> DataFrame:
     """``before``, ``value``, ``after`` and ``label`` (1: a credential) for about so many findings.
 
     All values are invented: they are cut from hashes of the text around them.
     """
     texts = docs.where("length(text) > 60").select("text")
-    share = F.lit(findings / 2 / max(texts.count(), 1))
-    few = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share).select(F.substring("text", 1, 60).alias("t"))
-    rows = few.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(15)))).withColumn("hex", F.sha2(F.concat("t", F.col("n").cast("string")), 256))
-    rows = rows.where(F.pmod(F.xxhash64("hex"), F.lit(8)) == 0)
     h = F.col("hex")
     mixed = F.translate(F.base64(F.unhex(h)), "+/=", "aB7")
     upper = F.upper(F.translate(F.lower(mixed), "0189", "kxqz"))
@@ -80,6 +94,8 @@ def sample_findings(docs: DataFrame, findings: int = FINDINGS) -> DataFrame:
         ("Authorization: Bearer ", mixed, ""),
         ("client_secret=", F.substring(mixed, 1, 32), ""),
         ("", F.concat(F.lit("AKIA"), F.substring(upper, 9, 16)), "."),
+        ("oauth2_client_secret=", part(1, 24), ""),
+        ("api_key=", part(1, 32), ""),
     ]
     look_alikes = [
         ("commit ", part(1, 40), ""),
@@ -90,12 +106,21 @@ def sample_findings(docs: DataFrame, findings: int = FINDINGS) -> DataFrame:
         ("", F.translate(part(1, 16), "abcdef", "123456"), ""),
         ("see ", F.concat(F.lit("final_report_version_2024_"), part(1, 1), F.lit("1")), ".pdf"),
         ("token: ", F.concat(F.lit("example-token-"), F.lit("0000000000")), ""),
+        ("build=", part(1, 40), ""),
     ]
     kinds = F.array(*[F.struct(F.lit(b).alias("b"), v.alias("value"), F.lit(a).alias("a"), F.lit(float(label)).alias("label"))
                       for label, group in ((1, credentials), (0, look_alikes)) for b, v, a in group])
-    chosen = rows.withColumn("kind", F.element_at(kinds, F.col("n") + 1))
-    return chosen.select(F.concat(F.substring("t", 1, 30), F.lit(" "), F.col("kind.b")).alias("before"), "kind.value",
-                         F.concat(F.col("kind.a"), F.lit(" "), F.substring("t", 31, 30)).alias("after"), "kind.label")
+    number = len(credentials) + len(look_alikes)
+    share = F.lit(findings * 8 / number / max(texts.count(), 1))
+    few = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share).select(F.substring("text", 1, 60).alias("t"))
+    rows = few.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(number - 1)))).withColumn("hex", F.sha2(F.concat("t", F.col("n").cast("string")), 256))
+    rows = rows.where(F.pmod(F.xxhash64("hex"), F.lit(8)) == 0).withColumn("kind", F.element_at(kinds, F.col("n") + 1))
+    text = F.concat(F.substring("t", 1, 30), F.lit(" "), "kind.b", "kind.value", "kind.a", F.lit(" "), F.substring("t", 31, 30))
+    found, between = split_up(text)
+    rows = rows.select("kind.label", F.col("kind.value").alias("placed"), found.alias("found"), between.alias("between"))
+    # the words around may hold candidates too, of which nothing is known
+    return (rows.select("label", "placed", F.inline(in_context("found", "between")))
+            .where(F.contains("value", "placed") | F.contains("placed", "value")).select("before", "value", "after", "label"))
 
 
 def train(findings: DataFrame) -> PipelineModel:
@@ -111,19 +136,14 @@ def candidates(spark: SparkSession, docs: DataFrame, keep: list[str]) -> DataFra
     row, hits, between = "scan_row", "scan_found", "scan_between"
     return stored(spark, found.select(
         *[F.col(f"`{c}`") for c in keep], F.monotonically_increasing_id().alias(row),
-        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias(hits), F.split("text", CANDIDATE, -1).alias(between)),
+        split_up("text")[0].alias(hits), split_up("text")[1].alias(between)),
         "secret-candidates")
 
 
 def judge(hits: DataFrame, forest: PipelineModel, keep: list[str]) -> DataFrame:
     """One row per candidate: ``keep``, its number in the text, start, length, score and ``is_secret``."""
-    def finding(value: Column, number: Column) -> Column:
-        before, after = F.get("scan_between", number), F.get("scan_between", number + 1)
-        return F.struct(number.alias("number"), value.alias("value"), F.length(before).alias("gap"),
-                        F.right(before, F.lit(BEFORE)).alias("before"), F.left(after, F.lit(AFTER)).alias("after"))
-
     # cut to the neighbouring words inside the row, so that no finding carries its whole text along
-    rows = hits.select(*keep, "scan_row", F.inline(F.transform("scan_found", finding)))
+    rows = hits.select(*keep, "scan_row", F.inline(in_context("scan_found", "scan_between")))
     order = Window.partitionBy("scan_row").orderBy("number")
     rows = rows.withColumn("start", F.sum(F.col("gap") + F.length("value")).over(order) - F.length("value"))
     scored = forest.transform(rows.withColumns(features(F.col("value"), F.col("before"), F.col("after"))))
