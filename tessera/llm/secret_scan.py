@@ -1,6 +1,7 @@
 """Find credentials in texts and sort out look-alikes with a random forest.
 
-Every long run of key-like characters with a digit is a candidate.  The name in ``name=value`` belongs to the words before the candidate.  The forest judges it by
+Candidates are long runs of key-like characters with a digit, runs that start like the keys of known services, and
+whatever is set as the value of a password, key or token.  The name in ``name=value`` belongs to the words before the candidate.  The forest judges it by
 length, changes between kinds of characters, share covered by dictionary words, signs of a path and the words next to it.  It is
 trained on labelled findings; ``sample_findings`` builds such a set by placing invented credentials
 and common look-alikes (hashes, identifiers, file names, placeholders) among words of real texts and finding them there
@@ -22,7 +23,12 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import stored
 from tessera.sources.tables import read_table
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?"
+KNOWN_PREFIX = r"(?:A[KS]IA|gh[oprsu]_|github_pat_|[prs]k_(?:live|test)_|sk-|xox[abeoprs]-|AIza|glpat-|npm_)"
+#: What follows ``password:``, ``"api_key": "``, ``token=`` or ``Bearer``, up to a space, quote or comma.
+SET_VALUE = (r"(?<=[\s:=\"'])(?<=(?i:passw(?:or)?d|passphrase|pwd|secret|token|key|credentials?|auth|login)[\"']?\s{0,2}[:=]\s{0,2}[\"']?|(?i:bearer)\s)"
+             r"[^\s\"'`<>,;:=][^\s\"'`<>,;]{4,}[^\s\"'`<>,;.:?)]")
+LONG_RUN = rf"(?<![A-Za-z0-9_+/-])(?:(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{{16,}}+|{KNOWN_PREFIX}[A-Za-z0-9_+/-]{{12,}}+)(?:={{1,2}}(?![A-Za-z0-9_+/=-]))?"
+CANDIDATE = f"{SET_VALUE}|{LONG_RUN}"
 CREDENTIAL_WORDS = r"(?i)(key|token|secret|passw|pwd|credential|auth|bearer|login)\W*\w{0,12}\W*$"
 HARMLESS_WORDS = r"(?i)(commit|sha-?\d*|md5|uuid|guid|hash|checksum|digest|version|build|revision|order|session|trace|id)\W*$"
 PATH_BEFORE = r"(https?:|[/\\.])\S*$"
@@ -34,7 +40,7 @@ MASK = "[SECRET]"
 #: Labelled findings to train on.
 FINDINGS = 8_000
 FEATURES = ["length", "digits", "capitals", "kind_changes", "case_changes", "variety", "hexadecimal", "dashes", "dictionary",
-            "path", "credential_word", "harmless_word"]
+            "path", "credential_word", "harmless_word", "known_prefix"]
 
 
 def features(value: Column, before: Column, after: Column) -> dict[str, Column]:
@@ -55,6 +61,7 @@ def features(value: Column, before: Column, after: Column) -> dict[str, Column]:
         "path": flag(before.rlike(PATH_BEFORE) | after.rlike(PATH_AFTER)),
         "credential_word": flag(before.rlike(CREDENTIAL_WORDS)),
         "harmless_word": flag(before.rlike(HARMLESS_WORDS)),
+        "known_prefix": flag(value.rlike(f"^{KNOWN_PREFIX}")),
     }
 
 
@@ -84,7 +91,10 @@ def sample_findings(docs: DataFrame, findings: int = FINDINGS) -> DataFrame:
     h = F.col("hex")
     mixed = F.translate(F.base64(F.unhex(h)), "+/=", "aB7")
     upper = F.upper(F.translate(F.lower(mixed), "0189", "kxqz"))
+    letters = F.translate(upper, "234567", "BCDEFG")
     part = lambda start, size: F.substring(h, start, size)
+    digit = lambda at: F.translate(part(at, 1), "abcdef", "123456")
+    word = lambda least: F.regexp_extract("t", rf"\p{{L}}{{{least},9}}", 0)
     credentials = [
         ("", F.concat(F.lit("AKIA"), F.substring(upper, 1, 16)), ""),
         ("token = \"", part(1, 40), "\""),
@@ -94,6 +104,12 @@ def sample_findings(docs: DataFrame, findings: int = FINDINGS) -> DataFrame:
         ("Authorization: Bearer ", mixed, ""),
         ("client_secret=", F.substring(mixed, 1, 32), ""),
         ("", F.concat(F.lit("AKIA"), F.substring(upper, 9, 16)), "."),
+        ("", F.concat(F.lit("AKIA"), F.substring(letters, 1, 16)), ""),
+        ("aws_access_key_id=", F.concat(F.lit("AKIA"), F.substring(letters, 5, 16)), ""),
+        ("password: ", F.concat(word(4), digit(1), F.lit("secret"), digit(2)), ""),
+        ("password=", F.concat(F.initcap(word(4)), digit(1), digit(2), digit(3), F.lit("!")), ""),
+        ("\"password\": \"", F.substring(mixed, 1, 12), "\""),
+        ("pwd=", F.concat(part(1, 5), F.lit("#"), F.substring(mixed, 1, 4)), ""),
         ("oauth2_client_secret=", part(1, 24), ""),
         ("api_key=", part(1, 32), ""),
     ]
@@ -106,6 +122,13 @@ def sample_findings(docs: DataFrame, findings: int = FINDINGS) -> DataFrame:
         ("", F.translate(part(1, 16), "abcdef", "123456"), ""),
         ("see ", F.concat(F.lit("final_report_version_2024_"), part(1, 1), F.lit("1")), ".pdf"),
         ("token: ", F.concat(F.lit("example-token-"), F.lit("0000000000")), ""),
+        ("password: ", word(6), ""),
+        ("key: ", F.concat(word(4), F.lit("-"), word(5)), ""),
+        ("token=", F.lit("your_token_here"), ""),
+        ("password = ", F.concat(F.lit("config."), word(4), F.lit("_password")), ""),
+        ("\"secret\": \"", F.lit("************"), "\""),
+        ("sort_key=", F.concat(word(4), F.lit("_at")), ""),
+        ("", F.concat(F.lit("ghp_"), F.lit("xxxxxxxxxxxxxxxxxxxxxxxx")), ""),
         ("build=", part(1, 40), ""),
     ]
     kinds = F.array(*[F.struct(F.lit(b).alias("b"), v.alias("value"), F.lit(a).alias("a"), F.lit(float(label)).alias("label"))
