@@ -126,9 +126,44 @@ def delete_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.select(*CELL_COLUMNS)
 
 
+def row_cells(rows: DataFrame, columns: dict[str, str | Column], keep: Iterable[str | Column]) -> DataFrame:
+    """One row per non-NULL value: the ``keep`` columns, then ``family``, ``qualifier`` and ``value``.
+
+    ``columns`` maps ``family:qualifier`` to a column of ``rows``; all of them need the same type.
+    """
+    cells = [F.struct(F.lit(name.split(":", 1)[0]).alias("family"), F.lit(name.split(":", 1)[1]).alias("qualifier"),
+                      (F.col(value) if isinstance(value, str) else value).alias("value")) for name, value in columns.items()]
+    return rows.select(*keep, F.inline(F.array(*cells))).where(F.col("value").isNotNull())
+
+
+def put_rows(rows: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """The cells (row_key, family, qualifier, value) that writing ordinary rows under ``key`` puts.
+
+    Keys and values are the UTF-8 bytes of a text or of a number's text; NULL puts nothing.  Rows that share a
+    key fill one row, and the greatest value of a column wins.  Rows without a key have no place and are left out.
+    """
+    fields = list(dict.fromkeys(columns.values()))
+    merged = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
+        *[F.max(field).alias(f"_{i}") for i, field in enumerate(fields)])
+    as_bytes = {name: F.col(f"_{fields.index(field)}").cast("string").cast("binary") for name, field in columns.items()}
+    return row_cells(merged, as_bytes, [F.col("_key").cast("string").cast("binary").alias("row_key")])
+
+
 # ---- reads --------------------------------------------------------------------------------
 
 
+def fields_of_rows(cells: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """One row per row key of a single table's cells, with the named cells' values as columns.
+
+    ``fields`` maps each new column to its ``family:qualifier``; a missing cell gives NULL.
+    """
+    def value(name: str) -> Column:
+        family, qualifier = name.split(":", 1)
+        return F.max(F.when((F.col("family") == family) & (F.col("qualifier") == qualifier), F.col("value")))
+
+    return cells.groupBy("row_key").agg(*[value(name).alias(column) for column, name in fields.items()])
+
+
 def _binary_list(keys: Iterable[bytes]) -> list[Column]:
     return [F.lit(bytearray(k)) for k in dict.fromkeys(keys)]
 

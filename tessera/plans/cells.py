@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from tessera.functions.binary import is_utf8, utf8_or_null
 from tessera.operators import cells as C
 from tessera.plans.warehouse import fresh_database
+from tessera.plans.workforce import read_employees
+from tessera.session import run_folder
 from tessera.sources.tables import read_table
+from tessera.sources.versions import latest_version, next_version, write_once
 
 DEFAULT_TABLE = "products"
 DEFAULT_KEYS = (b"p1", b"p2", b"p3", b"p10", b"p20", b"p100")
@@ -21,6 +24,9 @@ DEFAULT_FAMILY = "info"
 DEFAULT_COLUMN = "pricing:discount"
 DEFAULT_MATCH = ("info", "category", "Informatique".encode("utf-8"))
 DEFAULT_PREFIX = b"p1"
+STAFF_FAMILIES = ("personal", "professional")
+STAFF_COLUMNS = {"personal:name": "name", "personal:age": "age", "professional:salary": "salary",
+                 "professional:department": "department_id"}
 CELL_TABLE_SCHEMA = "row_key binary, qualifier string, value binary, seq bigint, family string"
 
 
@@ -63,6 +69,33 @@ def apply_job(spark: SparkSession, store: DataFrame, changes: DataFrame, catalog
     return spark.read.parquet(path).select(*C.CELL_COLUMNS)
 
 
+def put_job(spark: SparkSession, rows: DataFrame, key: str, columns: dict[str, str], families: tuple[str, ...],
+            table_folder: str) -> DataFrame:
+    """Put ordinary rows into the wide-column table kept at ``table_folder`` and return all its cells.
+
+    ``columns`` maps ``family:qualifier`` to the column stored there.  Cells of families the table does not declare go
+    to ``refused`` beside it.  Each put writes a new version: the cells it names are replaced, all others stay, so
+    putting the same rows again leaves the same cells.
+    """
+    cell = ["row_key", "family", "qualifier"]
+    puts = C.put_rows(rows, key, columns)
+    table, refused = f"{table_folder}/cells", f"{table_folder}/refused"
+    current, version = latest_version(spark, table), next_version(spark, table)
+    write_once(puts.where(~F.col("family").isin(*families)), f"{refused}/v={version}")
+    counted = puts.where(F.col("family").isin(*families))
+    if current is not None:
+        stored = spark.read.parquet(f"{table}/v={current}")
+        counted = stored.join(counted.select(*cell), cell, "left_anti").unionByName(counted)
+    write_once(counted, f"{table}/v={version}")
+    return spark.read.parquet(f"{table}/v={version}")
+
+
+def run_put(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the staff list as the wide-column table ``employees``, keyed by id."""
+    return put_job(spark, read_employees(spark, folder), "id", STAFF_COLUMNS, STAFF_FAMILIES,
+                   f"{run_folder(spark, 'put')}/employees")
+
+
 # ---- catalog tables -----------------------------------------------------------------------
 
 
@@ -302,3 +335,13 @@ MAP_ACCESS_SQL = f"""
 SELECT row_key, max(CASE WHEN family = 'pricing' AND qualifier = 'discount' THEN value END) AS value
 FROM ({LIVE_SQL}) WHERE table_name = 'products' GROUP BY row_key
 """
+
+PUT_SQL = """
+WITH r AS (SELECT id, max(name) AS name, CAST(max(age) AS VARCHAR) AS age, CAST(max(salary) AS VARCHAR) AS salary,
+                  CAST(max(department_id) AS VARCHAR) AS department FROM employees GROUP BY id),
+c AS (SELECT id, 'personal' AS family, 'name' AS qualifier, name AS value FROM r
+      UNION ALL SELECT id, 'personal', 'age', age FROM r
+      UNION ALL SELECT id, 'professional', 'salary', salary FROM r
+      UNION ALL SELECT id, 'professional', 'department', department FROM r)
+SELECT encode(CAST(id AS VARCHAR)) AS row_key, family, qualifier, encode(value) AS value FROM c WHERE value IS NOT NULL
+"""

@@ -13,15 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.timefmt import utc_text
+from tessera.operators.cells import row_cells
 from tessera.sources.tables import read_table
+from tessera.sources.versions import exists
 
 MESSAGE_COLUMNS = ["message_id", "sender_id", "sender_name", "recipient_id", "recipient_name", "body",
                    "sent_at"]
-# (family, qualifier) of each message cell, in the order they are written.
-MESSAGE_CELLS = [
-    ("sender", "id"), ("sender", "name"), ("recipient", "id"), ("recipient", "name"),
-    ("content", "text"), ("content", "timestamp"),
-]
 LATEST_N = 10
 
 
@@ -49,24 +46,16 @@ def message_cells(messages: DataFrame, key_user: str = "recipient_id") -> DataFr
     Row keys start with the recipient's id (an inbox reads as one key range); pass
     ``key_user="sender_id"`` to key by sender instead (an outbox).
     """
-    values = {
-        ("sender", "id"): F.col("sender_id").cast("string"),
-        ("sender", "name"): F.col("sender_name"),
-        ("recipient", "id"): F.col("recipient_id").cast("string"),
-        ("recipient", "name"): F.col("recipient_name"),
-        ("content", "text"): F.col("body"),
-        ("content", "timestamp"): utc_text(F.col("sent_at"), millis=True),
+    columns = {
+        "sender:id": F.col("sender_id").cast("string"),
+        "sender:name": F.col("sender_name"),
+        "recipient:id": F.col("recipient_id").cast("string"),
+        "recipient:name": F.col("recipient_name"),
+        "content:text": F.col("body"),
+        "content:timestamp": utc_text(F.col("sent_at"), millis=True),
     }
-    cell = F.explode(F.array(*[
-        F.struct(F.lit(fam).alias("family"), F.lit(qual).alias("qualifier"), values[(fam, qual)].alias("value"))
-        for fam, qual in MESSAGE_CELLS]))
-    return (
-        distinct_messages(messages)
-        .select(message_key(F.col(key_user), F.col("sent_at"), F.col("message_id")).alias("row_key"),
-                cell.alias("c"))
-        .select("row_key", "c.family", "c.qualifier", "c.value")
-        .where(F.col("value").isNotNull())
-    )
+    key = message_key(F.col(key_user), F.col("sent_at"), F.col("message_id"))
+    return row_cells(distinct_messages(messages), columns, [key.alias("row_key")])
 
 
 def latest_received(messages: DataFrame, n: int = LATEST_N, user_id: int | None = None) -> DataFrame:
@@ -98,15 +87,10 @@ def run_append_job(spark: SparkSession, messages: DataFrame, table_path: str) ->
     Rows already stored (same key, family and qualifier) are not written again, so appending
     the same batch twice leaves the table unchanged.
     """
-    from pyspark.errors import AnalysisException
-
     key = ["row_key", "family", "qualifier"]
     new = message_cells(messages)
-    try:
+    if exists(spark, table_path):
         stored = spark.read.parquet(table_path).select(*key)
-    except AnalysisException:
-        stored = None
-    if stored is not None:
         # The stored table is only scanned (three key columns), never shuffled: first the cells
         # of this batch that are already there, a small set, then the batch minus those.
         already = stored.join(new.select(*key).distinct(), key, "left_semi")

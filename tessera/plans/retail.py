@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.money import AMOUNT
 from tessera.sources.files import read_csv
-from tessera.sources.tables import read_table
+from tessera.session import run_folder
+from tessera.sources.tables import read_table, write_table
 
 RETAIL_SCHEMA = ("sale_date date, product string, category string, quantity int, "
                  "unit_price decimal(12,2), city string")
@@ -64,6 +65,28 @@ def best_city(sales: DataFrame) -> DataFrame:
     )
 
 
+def most_frequent(sales: DataFrame, key: str, value: str) -> DataFrame:
+    """The most frequent non-NULL ``value`` of each ``key``, the smallest by code point on a tie.
+
+    Values are counted before they are compared, so a key that holds a third of all rows meets as a few counts.
+    """
+    counts = sales.where(F.col(key).isNotNull() & F.col(value).isNotNull()).groupBy(key, value).agg(F.count("*").alias("n"))
+    return counts.groupBy(key).agg(F.min(F.struct((-F.col("n")).alias("n"), F.col(value).alias("value"))).alias("best")) \
+        .select(key, F.col("best.value").alias(f"{value}_of_{key}"))
+
+
+def clean(sales: DataFrame) -> DataFrame:
+    """Every sale line, with one spelling for each city and one category for each product.
+
+    Cities that differ only in case or in spaces at the ends are one city.  Cleaning clean rows changes nothing.
+    """
+    trimmed = sales.withColumn("city", F.trim("city")).withColumn("place", F.lower("city"))
+    return (trimmed.join(most_frequent(trimmed, "place", "city"), "place", "left")
+            .join(most_frequent(sales, "product", "category"), "product", "left")
+            .withColumn("city", F.col("city_of_place"))
+            .withColumn("category", F.coalesce("category_of_product", "category")).select(*RETAIL_COLUMNS))
+
+
 def schema_rows(spark: SparkSession, sales: DataFrame) -> DataFrame:
     """Column names and types in table order, as ``DESCRIBE`` reports them."""
     described = spark.sql("DESCRIBE QUERY SELECT * FROM {sales}", sales=sales)
@@ -100,6 +123,10 @@ def run_load_job(spark: SparkSession, csv_path: str, output_folder: str) -> Data
 # ---- jobs over a folder of input tables -------------------------------------------------
 
 
+def run_clean(spark, folder):
+    return write_table(clean(read_sales(spark, folder)), f"{run_folder(spark, 'retail')}/cleaned")
+
+
 def run_total_revenue(spark, folder):
     return total_revenue(read_sales(spark, folder))
 
@@ -146,3 +173,15 @@ SELECT * FROM (VALUES ('sale_date', 'date'), ('product', 'string'), ('category',
                       ('quantity', 'int'), ('unit_price', 'decimal(12,2)'), ('city', 'string'))
   AS t(col_name, data_type)
 """
+CLEAN_SQL = """
+WITH trimmed AS (SELECT * REPLACE (trim(city, ' ') AS city) FROM retail_sales),
+places AS (SELECT lower(city) AS place, city, count(*) AS n FROM trimmed WHERE city IS NOT NULL GROUP BY ALL),
+cities AS (SELECT place, city FROM places
+           QUALIFY row_number() OVER (PARTITION BY place ORDER BY n DESC, city) = 1),
+kinds AS (SELECT product, category, count(*) AS n FROM retail_sales
+          WHERE product IS NOT NULL AND category IS NOT NULL GROUP BY ALL),
+categories AS (SELECT product, category FROM kinds
+               QUALIFY row_number() OVER (PARTITION BY product ORDER BY n DESC, category) = 1)
+SELECT t.sale_date, t.product, coalesce(k.category, t.category) AS category, t.quantity, t.unit_price, c.city
+FROM trimmed t LEFT JOIN cities c ON lower(t.city) = c.place LEFT JOIN categories k ON t.product = k.product
+"""

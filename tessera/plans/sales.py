@@ -8,7 +8,7 @@ final aggregate.  Amounts are exact decimals throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.money import AMOUNT, FINE_AMOUNT, PRICE, dec
@@ -123,7 +123,7 @@ def _revenue(amount: Column) -> Column:
     return F.round(F.sum(amount), 2).cast(AMOUNT)
 
 
-def _units() -> Column:
+def units_sold() -> Column:
     """Units sold; NULL where the sum of huge quantities no longer fits a bigint."""
     return F.sum(F.col("quantity").cast("decimal(20,0)")).try_cast("bigint")
 
@@ -133,7 +133,7 @@ def by_region(transactions: DataFrame) -> DataFrame:
     return (
         transactions.groupBy("region")
         .agg(F.count(F.lit(1)).alias("num_transactions"),
-             _units().alias("total_quantity"),
+             units_sold().alias("total_quantity"),
              _revenue(F.col("final_amount")).alias("total_revenue"))
         .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("region").asc_nulls_last())
     )
@@ -144,7 +144,7 @@ def by_product(transactions: DataFrame) -> DataFrame:
     return (
         transactions.groupBy("product", "category")
         .agg(F.count(F.lit(1)).alias("num_sales"),
-             _units().alias("total_units"),
+             units_sold().alias("total_units"),
              _revenue(F.col("final_amount")).alias("total_revenue"))
         .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("product").asc_nulls_last(),
                  F.col("category").asc_nulls_last())
@@ -279,6 +279,17 @@ FROM (SELECT e.*, row_number() OVER (PARTITION BY e.transaction_id
 WHERE rn = 1
 """
 
+MONTHLY_TREND_SQL = f"""
+WITH m AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, category, count(*) AS transactions,
+                  CAST(coalesce(round(sum(final_amount), 2), 0) AS DECIMAL(38,2)) AS revenue
+           FROM ({LATEST_BY_TRANSACTION_SQL}) WHERE date IS NOT NULL GROUP BY ALL)
+SELECT m.month, m.category, m.transactions, m.revenue, b.revenue AS previous_revenue,
+       CASE WHEN b.revenue > 0 THEN 100 * CAST(m.revenue - b.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) END AS change_percent,
+       (SELECT CAST(sum(y.revenue) AS DECIMAL(38,2)) FROM m y
+        WHERE y.category = m.category AND year(y.month) = year(m.month) AND y.month <= m.month) AS year_to_date
+FROM m LEFT JOIN m b ON b.category = m.category AND b.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+"""
+
 
 # ---- the whole ETL and the kept transactions table -----------------------------------------
 
@@ -323,6 +334,26 @@ def run_etl(spark: SparkSession, folder: str) -> DataFrame:
     return run_etl_job(spark, feed)
 
 
+def monthly_trend(transactions: DataFrame) -> DataFrame:
+    """Revenue per calendar month and category, compared with the month before and summed up over the year.
+
+    The month before counts only if it is the calendar month directly before; rows without a date are left out.
+    """
+    months = transactions.where(F.col("date").isNotNull()).groupBy(
+        F.trunc("date", "month").alias("month"), "category").agg(
+        F.count("*").alias("transactions"), F.coalesce(_revenue(F.col("final_amount")), dec("0").cast(AMOUNT)).alias("revenue"))
+    by_month = Window.partitionBy("category").orderBy("month")
+    in_year = Window.partitionBy("category", F.year("month")).orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    before = F.col("previous_revenue")
+    return (
+        months.withColumn("previous_revenue", F.when(follows, F.lag("revenue").over(by_month)))
+        .select("month", "category", "transactions", "revenue", "previous_revenue",
+                F.when(before > 0, 100 * (F.col("revenue") - before).cast("double") / before.cast("double")).alias("change_percent"),
+                F.sum("revenue").over(in_year).cast(AMOUNT).alias("year_to_date"))
+    )
+
+
 def merge_latest_job(spark: SparkSession, feed: DataFrame, table_path: str) -> DataFrame:
     """Merge the feed into the kept transactions table at ``table_path``, newest version wins.
 
@@ -353,3 +384,7 @@ def run_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
     from tessera.session import run_folder
 
     return merge_latest_job(spark, read_feed(spark, folder), f"{run_folder(spark, 'transactions')}/kept")
+
+
+def run_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_trend(latest_by_transaction(enrich(parse_feed(read_feed(spark, folder)), keep_arrival=True)))

@@ -8,25 +8,23 @@ far more than the rest are reduced in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.timefmt import utc_text
-from tessera.sources.tables import read_table
+from tessera.functions.timefmt import utc_day, utc_text
+from tessera.operators.cells import row_cells
+from tessera.session import run_folder
+from tessera.sources.tables import read_table, write_table
+from tessera.sources.versions import latest_version, next_version, write_once
 
 READING_COLUMNS = ["reading_id", "sensor_id", "city", "building", "room", "temperature", "humidity",
                    "measured_at"]
-# (family, qualifier, reading field) of every cell a reading writes.
-CELL_FIELDS = [
-    ("location", "city", "city"),
-    ("location", "building", "building"),
-    ("location", "room", "room"),
-    ("measures", "temperature", "temperature"),
-    ("measures", "humidity", "humidity"),
-    ("measures", "timestamp", "_measured_text"),
-]
+# The reading field that each cell stores.
+CELL_FIELDS = {"location:city": "city", "location:building": "building", "location:room": "room",
+               "measures:temperature": "temperature", "measures:humidity": "humidity"}
 SENSOR_CELL_COLUMNS = ["sensor_id", "family", "qualifier", "value"]
 NUMBER_WITH_DOT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+ABSOLUTE_ZERO = -273.15
 DEFAULT_SENSOR = "cap-0001"
 DEFAULT_CITY = "Rimi"
 
@@ -37,29 +35,56 @@ def read_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def reading_cells(readings: DataFrame) -> DataFrame:
     """The cells each reading puts, with the reading's version; NULL fields put nothing."""
-    with_text = readings.withColumn("_measured_text", utc_text(F.col("measured_at")))
-    cell = F.explode(F.array(*[
-        F.struct(F.lit(fam).alias("family"), F.lit(qual).alias("qualifier"), F.col(field).alias("value"))
-        for fam, qual, field in CELL_FIELDS]))
-    return (
-        with_text.select("sensor_id", "measured_at", "reading_id", cell.alias("c"))
-        .select("sensor_id", "c.family", "c.qualifier", "c.value", "measured_at", "reading_id")
-        .where(F.col("value").isNotNull())
-    )
+    columns = CELL_FIELDS | {"measures:timestamp": utc_text(F.col("measured_at"))}
+    return row_cells(readings, columns, ["sensor_id", "measured_at", "reading_id"])
 
 
-def latest_cells(cells_with_version: DataFrame) -> DataFrame:
-    """Per sensor cell, the value of the newest put (measured time, then reading id)."""
+def newest_cells(cells_with_version: DataFrame) -> DataFrame:
+    """Per sensor cell, the newest put (measured time, then reading id), with its version."""
     version = F.struct(F.col("measured_at"), F.col("reading_id"))
     return (
         cells_with_version.groupBy("sensor_id", "family", "qualifier")
-        .agg(F.max_by("value", version).alias("value"))
+        .agg(F.max_by(F.struct("value", "measured_at", "reading_id"), version).alias("put"))
+        .select("sensor_id", "family", "qualifier", "put.*")
     )
 
 
 def load(readings: DataFrame) -> DataFrame:
     """The sensors cell table: one row per sensor and cell with its current value."""
-    return latest_cells(reading_cells(readings))
+    return newest_cells(reading_cells(readings)).select(*SENSOR_CELL_COLUMNS)
+
+
+def load_job(spark: SparkSession, readings: DataFrame, table_path: str) -> DataFrame:
+    """Put readings into the cell table kept at ``table_path`` and return its current cells.
+
+    Each load writes a new version.  Cells keep the time of their reading, so readings that are loaded late or
+    again never replace newer ones.
+    """
+    cells = newest_cells(reading_cells(readings))
+    current = latest_version(spark, table_path)
+    if current is not None:
+        cells = newest_cells(spark.read.parquet(f"{table_path}/v={current}").unionByName(cells))
+    target = f"{table_path}/v={next_version(spark, table_path)}"
+    write_once(cells, target)
+    return spark.read.parquet(target).select(*SENSOR_CELL_COLUMNS)
+
+
+def usable_temperature(text: Column) -> Column:
+    """The temperature as a double; NULL unless the text is a number no lower than absolute zero."""
+    value = F.when(text.rlike(NUMBER_WITH_DOT), text.try_cast("double"))
+    return F.when(value >= ABSOLUTE_ZERO, value)
+
+
+def daily_temperatures(readings: DataFrame) -> DataFrame:
+    """Per sensor and UTC day of measurement: readings, unusable ones, and the range and mean of the usable ones.
+
+    Readings that differ only in id and arrival were sent again and count once.
+    """
+    sent = readings.select("sensor_id", "city", "building", "room", "temperature", "humidity", "measured_at").distinct()
+    days = sent.select("sensor_id", utc_day(F.col("measured_at")).alias("day"), usable_temperature(F.col("temperature")).alias("t"))
+    return days.groupBy("sensor_id", "day").agg(
+        F.count("*").alias("readings"), F.count_if(F.col("t").isNull()).alias("unusable"),
+        F.min("t").alias("min_temperature"), F.max("t").alias("max_temperature"), F.avg("t").alias("avg_temperature"))
 
 
 def measurements(cells: DataFrame, sensor_id: str = DEFAULT_SENSOR) -> DataFrame:
@@ -113,23 +138,27 @@ def city_averages(cells: DataFrame) -> DataFrame:
 
 
 def run_load(spark, folder):
-    return load(read_readings(spark, folder))
+    return load_job(spark, read_readings(spark, folder), f"{run_folder(spark, 'sensors')}/cells")
 
 
 def run_measurements(spark, folder):
-    return measurements(run_load(spark, folder))
+    return measurements(load(read_readings(spark, folder)))
 
 
 def run_in_city(spark, folder):
-    return in_city(run_load(spark, folder))
+    return in_city(load(read_readings(spark, folder)))
 
 
 def run_average_temperature(spark, folder):
-    return average_temperature(run_load(spark, folder))
+    return average_temperature(load(read_readings(spark, folder)))
 
 
 def run_city_averages(spark, folder):
-    return city_averages(run_load(spark, folder))
+    return city_averages(load(read_readings(spark, folder)))
+
+
+def run_daily_temperatures(spark, folder):
+    return write_table(daily_temperatures(read_readings(spark, folder)), f"{run_folder(spark, 'sensors')}/daily")
 
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------
@@ -176,3 +205,13 @@ SELECT city, count(*) AS sensors,
        CAST(sum({_NUM.format(v='temperature')}) AS DOUBLE) / count({_NUM.format(v='temperature')}) AS avg_temperature
 FROM ({_ROWS_SQL}) WHERE city IS NOT NULL GROUP BY city
 """
+
+DAILY_SQL = """
+WITH sent AS (SELECT DISTINCT sensor_id, city, building, room, temperature, humidity, measured_at FROM sensor_readings),
+t AS (SELECT sensor_id, CAST(measured_at AT TIME ZONE 'UTC' AS DATE) AS day,
+             CASE WHEN regexp_full_match(temperature, '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(temperature AS DOUBLE) END AS v FROM sent),
+u AS (SELECT sensor_id, day, CASE WHEN v >= -273.15 THEN v END AS t FROM t)
+SELECT sensor_id, day, count(*) AS readings, count(*) - count(t) AS unusable, min(t) AS min_temperature,
+       max(t) AS max_temperature, avg(t) AS avg_temperature
+FROM u GROUP BY ALL
+"""

@@ -99,12 +99,12 @@ def load_employees_csv(spark: SparkSession, csv_path: str, database: str = COMPA
 
 def publish_company(spark: SparkSession, employees: DataFrame, departments: DataFrame,
                     database: str = COMPANY) -> DataFrame:
-    """Save employees and departments, define ``high_earners``, and list the database."""
+    """Save employees and departments, define ``high_earners``, and list these three as the database has them."""
     create_database(spark, database)
     replace_table(employees.select(*workforce.EMPLOYEE_COLUMNS), f"`{database}`.employees")
     replace_table(departments.select("id", "name", "location"), f"`{database}`.departments")
     create_high_earners_view(spark, database)
-    return list_tables(spark, database)
+    return list_tables(spark, database).where(F.col("table_name").isin("employees", "departments", "high_earners"))
 
 
 def view_after_overwrite(spark: SparkSession, employees: DataFrame, database: str = COMPANY,

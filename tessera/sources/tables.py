@@ -17,3 +17,12 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     """Read table ``name`` from ``folder``, keeping only ``columns`` when given."""
     df = spark.read.parquet(table_path(folder, name))
     return df.select(*columns) if columns else df
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to the new folder ``path`` and read it back.
+
+    Steps that reuse a result start from its files, so it is computed once and keeps no lineage.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
