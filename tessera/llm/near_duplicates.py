@@ -1,14 +1,17 @@
 """Links between documents whose sets of word n-grams have a Jaccard similarity of ``THRESHOLD`` or more.
 
 Documents with equal sets form one class and are compared once.  Classes that share a band of
-MinHash values meet in a bucket; large buckets are cut into blocks that meet pairwise.  A pair is
-looked at in the first band it shares.  Its MinHash values are compared a few at a time, and it is
-dropped once the posterior probability of reaching the threshold falls below ``TOLERANCE``.  Only for
-the rest texts are read again, and the similarity is computed from the full sets.  Only counts and one edge per document leave a
-bucket, so groups of many near copies do not turn into rows for all their pairs.
+MinHash values meet in a bucket.  A pair is looked at in the first band it shares.  Its MinHash values are compared a few
+at a time, and it is dropped once the posterior probability of reaching the threshold falls below ``TOLERANCE``.  Only for
+the rest texts are read again, and the similarity is computed from the full sets.
+
+A large bucket is cut into blocks, and one class represents it in all of them.  Classes are compared
+inside their block and with the representative, which joins nearly all of a group of near copies in work linear in its
+size.  Then only classes that are still apart are compared across blocks, so no connection is lost.
 
 Texts of fewer than five words have one n-gram of all their words.  Null texts and texts without
-a word are like no other.  Repeated rows are copies of each other.  A null doc_id sorts first.
+a word are like no other.  Texts of any length are compared as wholes.  Repeated rows are copies of each other.  A null doc_id
+sorts first.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.arrowtext import as_text, mix64, slices, words
@@ -37,6 +40,10 @@ ROWS = 5
 STEP = 32
 #: Classes in a block of a large bucket.
 BLOCK = 128
+#: Classes in a block when only those still apart are compared: larger, as each is copied once per block it meets.
+APART_BLOCK = 512
+#: Pairs looked at together.
+PAIRS = 1 << 16
 #: Candidates whose ids are sent to every executor (about 50 MB); with more, the texts are shuffled to them.
 BROADCAST = 1_000_000
 #: Bytes kept of each n-gram's hash.
@@ -71,12 +78,12 @@ def ngrams(texts: pa.Array, size: int = WORDS) -> Iterator[np.ndarray]:
 
 
 def minhashes(grams: np.ndarray) -> np.ndarray:
-    """The upper halves of the smallest value of each hash function."""
+    """The smallest value of each hash function, folded to 16 bits."""
     low = (grams ^ (grams >> np.uint64(32))).astype(np.uint32)
     least = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(low), 256):
         np.minimum(least, (low[at:at + 256] * MULTIPLY + ADD).min(axis=1), out=least)
-    return (least >> np.uint32(16)).astype("<u2")
+    return (least ^ (least >> np.uint32(16))).astype("<u2")
 
 
 def _total(grams: np.ndarray) -> int:
@@ -114,6 +121,14 @@ def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) ->
 def promising(sketches: np.ndarray, across: np.ndarray, band: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs with different ``across`` marks that first meet in ``band`` and may well reach the threshold."""
     left, right = np.nonzero(across)
+    found = [(left[:0], right[:0])]
+    for at in range(0, len(left), PAIRS):
+        found.append(_survivors(sketches, left[at:at + PAIRS], right[at:at + PAIRS], band, threshold))
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
+def _survivors(sketches: np.ndarray, left: np.ndarray, right: np.ndarray, band: int,
+               threshold: float) -> tuple[np.ndarray, np.ndarray]:
     shared = (sketches[left, ROWS * band:ROWS * (band + 1)] == sketches[right, ROWS * band:ROWS * (band + 1)]).all(axis=1)
     left, right = left[shared], right[shared]
     equal = sketches[left] == sketches[right]
@@ -172,49 +187,35 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
         yield pa.concat_tables(waiting)
 
 
-def links(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per document: doc_id, group_id, n_links and ``set_id``.
+UNIT = ["key", "low", "high"]
+
+
+def _marks(group: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
+    """Sketches of a unit's classes, which pairs are its own, and its band."""
+    own, part, low, high = (group.column(c).to_numpy() for c in ("own", "part", "low", "high"))
+    across = np.triu(part[:, None] != part[None], 1)
+    if low[0] != high[0]:
+        across &= own[:, None] != own[None]
+    sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), "<u2").reshape(len(own), -1)
+    return sketches, across, int(group.column("band")[0].as_py())
 
-    ``group_id`` is the smallest doc_id that can be reached over links; ``n_links`` counts the
-    documents linked directly.  Documents with equal ``set_id`` have the same n-grams.
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    seen = stored(spark, docs.select("doc_id", F.arrow_udf(
-        _sketch, "struct<n:bigint,set_a:bigint,set_b:bigint,sketch:binary>")("text").alias("s")).select("doc_id", "s.*"),
-        "near-sketches")
-    classes = stored(spark, seen.where("n > 0").groupBy("set_a", "set_b").agg(
-        F.struct(F.min("doc_id").alias("doc"), F.first("set_a").alias("set")).alias("node"), F.count("*").alias("size"),
-        F.any_value("sketch").alias("sketch")), "near-classes")
-    keys = F.array(*[F.xxhash64(F.lit(b), F.substring("sketch", 2 * ROWS * b + 1, 2 * ROWS)) for b in range(BANDS)])
-    members = classes.select("node", F.posexplode(keys).alias("band", "key"))
-    same = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"same_{i}") for i in (1, 2)]
-    buckets = (members.groupBy("key", "band").agg(F.count("*").alias("n"), *same).where("n > 1")
-               .groupBy("n", "same_1", "same_2").agg(F.min(F.struct("band", "key")).alias("first")))
-    members = members.join(buckets.select("first.*", "n"), ["key", "band"])
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    unit = ["key", "low", "high"]
-    work = (members.join(classes.select("node", "sketch"), "node")
-            .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select("node.*", "key", "band", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "sketch"))
-
-    def marks(group: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
-        """Sketches of a unit's classes, which pairs are its own, and its band."""
-        own, low, high = (group.column(c).to_numpy() for c in ("own", "low", "high"))
-        across = np.triu(np.ones((len(own), len(own)), bool), 1)
-        if low[0] != high[0]:
-            across &= own[:, None] != own[None]
-        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), "<u2").reshape(len(own), -1)
-        return sketches, across, int(group.column("band")[0].as_py())
 
+def _examine(spark: SparkSession, docs: DataFrame, classes: DataFrame, work: DataFrame, threshold: float) -> DataFrame:
+    """The links inside each unit of ``work`` (node, key, band, part, own, low, high).
+
+    Classes with different ``part`` are compared; between two blocks, only those of different blocks.  One row leaves a unit for
+    each linked class: ``doc`` and ``set``, the class ``to_doc`` and ``to_set`` that stands for its group in the unit, and
+    ``links``, the documents it is linked to.
+    """
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(batches, unit):
-            stay = np.unique(np.concatenate(promising(*marks(group), threshold)))
+        for group in runs(batches, UNIT):
+            stay = np.unique(np.concatenate(promising(*_marks(group), threshold)))
             if len(stay):
                 yield from group.take(pa.array(stay)).drop_columns("sketch").combine_chunks().to_batches()
 
-    work = stored(spark, work.repartition(*unit).sortWithinPartitions(*unit).mapInArrow(
-        prune, "doc long, set long, key long, band int, own int, low int, high int"), "near-candidates")
+    columns = "doc long, set long, key long, band int, part long, own int, low int, high int"
+    work = work.join(classes.select("node", "sketch"), "node").select("node.*", "key", "band", "part", "own", "low", "high", "sketch")
+    work = stored(spark, work.repartition(*UNIT).sortWithinPartitions(*UNIT).mapInArrow(prune, columns), "near-candidates")
     work = work.withColumn("node", F.struct("doc", "set"))
     wanted = work.select("node").distinct()
     if wanted.count() <= BROADCAST:
@@ -226,8 +227,8 @@ def links(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) ->
     work = work.join(texts.join(classes.select("node", "size", "sketch"), "node"), "node").drop("node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(batches, unit):
-            sketches, across, band = marks(group)
+        for group in runs(batches, UNIT):
+            sketches, across, band = _marks(group)
             near = linked(sketches, group.column("grams").to_pylist(), across, band, threshold)
             has = np.flatnonzero(near.any(axis=1))
             if not len(has):
@@ -246,11 +247,71 @@ def links(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) ->
                 "to_doc": top.column("doc").combine_chunks(), "to_set": top.column("set").combine_chunks(),
                 "links": pa.array((near * rows.column("size").to_numpy()).sum(axis=1).astype(np.int64))})
 
-    found = stored(spark, work.repartition(*unit).sortWithinPartitions(*unit).mapInArrow(
+    return stored(spark, work.repartition(*UNIT).sortWithinPartitions(*UNIT).mapInArrow(
         compare, "doc long, set long, to_doc long, to_set long, links long"), "near-links")
-    node, to = F.struct("doc", "set"), F.struct(F.col("to_doc").alias("doc"), F.col("to_set").alias("set"))
-    groups = connected(spark, found.select(node.alias("a"), to.alias("b")))
-    counts = found.groupBy(node.alias("node")).agg(F.sum("links").alias("links"))
+
+
+def _components(spark: SparkSession, found: DataFrame) -> DataFrame:
+    to = F.struct(F.col("to_doc").alias("doc"), F.col("to_set").alias("set"))
+    return connected(spark, found.select(F.struct("doc", "set").alias("a"), to.alias("b")))
+
+
+def _cut(number: str, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(number), blocks).cast("int")
+
+
+def _blocks(n: Column, size: int = BLOCK) -> Column:
+    return F.ceil(n / size).cast("int")
+
+
+def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Units that compare the classes of cut buckets which no link has joined yet.
+
+    Classes outside a bucket's largest group meet each other and that group's blocks.
+    """
+    members = (members.where(F.col("n") > BLOCK).drop("n").join(groups, "node", "left")
+               .withColumn("part", F.xxhash64(F.coalesce("component", "node"))).drop("component"))
+    parts = members.groupBy("key", "part").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("key").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n")).where("main.n < n")
+    main, rest = (_blocks(n, APART_BLOCK) for n in (F.col("main.n"), F.col("n") - F.col("main.n")))
+    inside = F.col("part") == F.col("main.part")
+    return (members.join(largest, "key")
+            .withColumn("own", F.when(inside, _cut("node", main)).otherwise(main + _cut("node", rest)))
+            .withColumn("other", F.explode(F.sequence(F.when(inside, main).otherwise(0), main + rest - 1)))
+            .select("node", "key", "band", "part", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+
+def links(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """One row per document: doc_id, group_id, n_links and ``set_id``.
+
+    ``group_id`` is the smallest doc_id that can be reached over links.  ``n_links`` counts the documents linked directly; in
+    a bucket of more than ``BLOCK`` different texts, those of the document's block and the representative.
+    Documents with equal ``set_id`` have the same n-grams.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    seen = stored(spark, docs.select("doc_id", F.arrow_udf(
+        _sketch, "struct<n:bigint,set_a:bigint,set_b:bigint,sketch:binary>")("text").alias("s")).select("doc_id", "s.*"),
+        "near-sketches")
+    classes = stored(spark, seen.where("n > 0").groupBy("set_a", "set_b").agg(
+        F.struct(F.min("doc_id").alias("doc"), F.first("set_a").alias("set")).alias("node"), F.count("*").alias("size"),
+        F.any_value("sketch").alias("sketch")), "near-classes")
+    keys = F.array(*[F.xxhash64(F.lit(b), F.substring("sketch", 2 * ROWS * b + 1, 2 * ROWS)) for b in range(BANDS)])
+    members = classes.select("node", F.posexplode(keys).alias("band", "key"))
+    same = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"same_{i}") for i in (1, 2)]
+    buckets = (members.groupBy("key", "band").agg(F.count("*").alias("n"), F.min(F.xxhash64("node", "key")).alias("head"), *same)
+               .where("n > 1").groupBy("n", "same_1", "same_2").agg(F.min(F.struct("band", "key", "head")).alias("first")))
+    members = stored(spark, members.join(buckets.select("first.*", "n"), ["key", "band"]), "near-members")
+    blocks = _blocks(F.col("n"))
+    own = members.withColumn("own", _cut("node", blocks)).withColumn("part", F.xxhash64("node"))
+    everywhere = F.when(F.xxhash64("node", "key") == F.col("head"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("own"))
+    work = own.withColumn("low", F.explode(everywhere)).select("node", "key", "band", "part", "own", "low", F.col("low").alias("high"))
+    found = _examine(spark, docs, classes, work, threshold)
+    groups = _components(spark, found)
+    apart = stored(spark, _still_apart(members.drop("head"), groups), "near-apart")
+    if not apart.isEmpty():
+        found = found.unionByName(_examine(spark, docs, classes, apart, threshold))
+        groups = _components(spark, found)
+    counts = found.groupBy(F.struct("doc", "set").alias("node")).agg(F.sum("links").alias("links"))
     of_class = (classes.join(groups, "node", "left").join(counts, "node", "left")
                 .select("set_a", "set_b", F.coalesce(F.col("component.doc"), F.col("node.doc")).alias("group_id"),
                         (F.col("size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
@@ -261,17 +322,24 @@ def links(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) ->
 
 
 def keep_one(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with only the document of the smallest doc_id left of each group, and of its repeated rows one."""
-    found = links(spark, docs, threshold)
-    gone = found.where("doc_id <> group_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti")
-    twice = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    """``docs`` with one row left of each group: that of the smallest doc_id, a missing one first.
+
+    Rows are told apart by doc_id and text, so missing or repeated ids neither save a copy nor cost another text.
+    """
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    found = links(spark, keyed.select(F.col(key).alias("doc_id"), "text"), threshold).where("n_links > 0")
+    found = stored(spark, found.select(F.col("doc_id").alias(key), "group_id"), "near-groups")
+    ids = keyed.select(key, "doc_id").join(found, key)
+    first = ids.groupBy("group_id").agg(F.min(F.struct("doc_id", key)).alias("first")).select(f"first.{key}")
+    first = stored(spark, first, "near-kept")
+    gone = found.select(key).distinct().join(first, key, "left_anti")
+    kept = keyed.join(gone, key, "left_anti")
+    twice = found.groupBy(key).count().where("count > 1").select(key).join(first, key, "left_semi")
     if twice.isEmpty():
-        return kept
-    copy = free_name(docs, "copy")
-    repeated = kept.join(twice, "doc_id", "left_semi")
-    first = repeated.withColumn(copy, F.xxhash64("doc_id", "text")).dropDuplicates([copy]).drop(copy)
-    return kept.join(twice, "doc_id", "left_anti").unionByName(first)
+        return kept.select(*docs.columns)
+    repeated = kept.join(twice, key, "left_semi").dropDuplicates([key])
+    return kept.join(twice, key, "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def run_links(spark: SparkSession, folder: str) -> DataFrame:
