@@ -65,28 +65,34 @@ def _running(rows: DataFrame, keys: list[str], bucket: str, order: list[str], si
             .withColumn("sent", F.col("sent") + F.col("sent_before")).drop("sent_before"))
 
 
-def schedule(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
-             max_epochs: int = MAX_EPOCHS, seed: int = 7) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, ``row_key`` and ``finish_times`` of its copies.
+def _bucket(row_key: str, buckets: int) -> Column:
+    return F.pmod(F.shiftrightunsigned(row_key, 20), F.lit(buckets))
 
-    ``finish_times`` holds one entry for each time the mix takes the document.  ``row_key`` hashes
-    both doc_id and text.
-    """
+
+def _source_key() -> Column:
+    return F.xxhash64(F.col("source").isNull(), "source")
+
+
+def _times(sent: str, max_epochs: int) -> Column:
+    """When a source has sent ``sent`` words in each pass over its documents; null if it has no words."""
+    return F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)),
+                       lambda k: F.try_divide(k * F.col("source_size") + F.col(sent), F.col("target")))
+
+
+def _queue(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...], max_epochs: int,
+           seed: int) -> tuple[DataFrame, int, float]:
+    """The queued documents with the words ``sent`` up to each, the number of buckets, and the time at which the mix ends."""
     sized = stored(spark, docs.select(
         "doc_id", "source", word_count("text").alias("size"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("row_key")),
         "mix-sizes")
     n = sized.count()
     buckets = max(1, int(n ** 0.5))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = stored(spark, source_targets(sizes, weights, max_epochs).withColumn("source_key", F.xxhash64(
-        F.col("source").isNull(), "source")), "mix-targets")
-    queued = (sized.withColumn("source_key", F.xxhash64(F.col("source").isNull(), "source"))
-              .withColumn("bucket", F.pmod(F.shiftrightunsigned("row_key", 20), F.lit(buckets))))
+    targets = stored(spark, source_targets(sizes, weights, max_epochs).withColumn("source_key", _source_key()), "mix-targets")
+    queued = sized.withColumn("source_key", _source_key()).withColumn("bucket", _bucket("row_key", buckets))
     queued = stored(spark, _running(queued, ["source_key"], "bucket", ["row_key", "size"], "size")
                     .join(targets.drop("source"), "source_key"), "mix-queue")
-    times = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)),
-                        lambda k: (k * F.col("source_size") + F.col("sent")) / F.col("target"))
-    copies = (queued.where("size > 0").select("row_key", "size", F.explode(times).alias("finish"))
+    copies = (queued.where("size > 0").select("row_key", "size", F.explode(_times("sent", max_epochs)).alias("finish"))
               .where(F.col("finish") < 2)
               .withColumn("slot", F.floor(F.col("finish") * buckets)))
     slots = copies.groupBy("slot").agg(F.sum("size").alias("slot_size"))
@@ -100,21 +106,53 @@ def schedule(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] = WE
         last = (copies.where(F.col("slot") == edge["slot"]).withColumn("upto", F.sum("size").over(inside))
                 .where(F.col("upto") <= room).agg(F.max("finish")).first()[0])
         last = edge["slot"] / buckets if last is None else last
-    taken = F.when(F.col("size") > 0, F.filter(times, lambda t: t <= F.lit(last))).otherwise(F.array(F.lit(0.0)))
-    return queued.select("doc_id", "row_key", "size", "source_size", "target", taken.alias("finish_times"))
+    return queued, buckets, last
+
+
+def _taken(last: float, max_epochs: int) -> Column:
+    """The finish times of a document's copies in the mix; documents without words come once."""
+    return F.when(F.col("size") > 0, F.filter(_times("sent", max_epochs), lambda t: t <= F.lit(last))).otherwise(F.array(F.lit(0.0)))
+
+
+def schedule(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
+             max_epochs: int = MAX_EPOCHS, seed: int = 7) -> DataFrame:
+    """One row per document: doc_id, size, source_size, target, ``row_key`` and ``finish_times`` of its copies.
+
+    ``finish_times`` holds one entry for each time the mix takes the document.  ``row_key`` hashes
+    both doc_id and text.
+    """
+    queued, _, last = _queue(spark, docs, weights, max_epochs, seed)
+    return queued.select("doc_id", "row_key", "size", "source_size", "target", _taken(last, max_epochs).alias("finish_times"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
         max_epochs: int = MAX_EPOCHS, seed: int = 7) -> DataFrame:
-    """The mixed corpus: rows of ``docs``, as often as the mix takes them, sorted by finish time.
+    """The mixed corpus: rows of ``docs``, as often as the mix takes them, in order of finish time.
 
+    Texts are shuffled once.  The words sent before a document's bucket tell in which slot of time each of its copies
+    belongs.  Texts and schedule are sent to their slots, meet there, and are sorted by finish time within the slot.
     Rows equal in doc_id and text are taken equally often.
     """
-    key, times = free_name(docs, "row_key"), free_name(docs, "finish_time")
-    plan = (schedule(spark, docs, weights, max_epochs, seed).groupBy(F.col("row_key").alias(key))
-            .agg(F.min("finish_times").alias(times)))
-    return (docs.withColumn(key, F.xxhash64("doc_id", "text", F.lit(seed))).join(plan, key)
-            .withColumn(times, F.explode(times)).orderBy(times, key).select(*docs.columns))
+    queued, buckets, last = _queue(spark, docs, weights, max_epochs, seed)
+    starts = queued.groupBy("source_key", "bucket").agg(
+        F.min(F.col("sent") - F.col("size")).alias("before"), F.first("source_size").alias("source_size"), F.first("target").alias("target"))
+    slots = F.transform(_times("before", max_epochs), lambda t, k: F.struct(k.alias("copy"), t.alias("start")))
+    slots = F.filter(slots, lambda s: (s["copy"] == 0) | (s["start"] <= last))
+    starts = stored(spark, starts.select("source_key", "bucket", slots.alias("slots")), "mix-slots")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        """One row per copy and slot."""
+        return (rows.join(starts, ["source_key", "bucket"]).select(*rows.columns, F.inline("slots"))
+                .withColumn("slot", F.floor(F.coalesce("start", F.lit(0.0)) * buckets)).drop("source_key", "bucket", "start"))
+
+    plan = (queued.groupBy("source_key", "bucket", "row_key").agg(F.min(_taken(last, max_epochs)).alias("finish_times")))
+    plan = placed(plan).withColumn("finish", F.get("finish_times", "copy")).drop("finish_times").where("finish is not null")
+    texts = docs.select(F.struct(*docs.columns).alias("doc"), _source_key().alias("source_key"),
+                        F.xxhash64("doc_id", "text", F.lit(seed)).alias("row_key")).withColumn("bucket", _bucket("row_key", buckets))
+    together = placed(texts).unionByName(plan, allowMissingColumns=True).repartitionByRange("slot")
+    finish = F.max("finish").over(Window.partitionBy("slot", "copy", "row_key"))
+    return (together.withColumn("finish", finish).where("doc is not null and finish is not null")
+            .sortWithinPartitions("slot", "finish", "row_key").select("doc.*"))
 
 
 def run_mixing(spark: SparkSession, folder: str) -> DataFrame:

@@ -333,7 +333,8 @@ def keep_one(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD)
     ids = keyed.select(key, "doc_id").join(found, key)
     first = ids.groupBy("group_id").agg(F.min(F.struct("doc_id", key)).alias("first")).select(f"first.{key}")
     first = stored(spark, first, "near-kept")
-    gone = found.select(key).distinct().join(first, key, "left_anti")
+    # written, so that its size is known and a short list is broadcast instead of shuffling all texts
+    gone = stored(spark, found.select(key).distinct().join(first, key, "left_anti"), "near-gone")
     kept = keyed.join(gone, key, "left_anti")
     twice = found.groupBy(key).count().where("count > 1").select(key).join(first, key, "left_semi")
     if twice.isEmpty():
