@@ -151,7 +151,7 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, counts: str = "counts",
     """
     known = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
     rows = (measured.where(F.col(f"{counts}.n_words") >= MIN_WORDS).join(known, "doc_id")
-            .select(F.col(stratum).alias("stratum"), "quality", (F.abs(F.hash("doc_id")) % 2).alias("half"),
+            .select(F.col(stratum).alias("stratum"), "quality", (F.abs(F.hash("doc_id").cast("long")) % 2).alias("half"),
                     *[_share(counts, r).alias(r) for r in RULES]))
     steps = F.explode(F.array(*[
         F.struct(F.lit(r).alias("rule"), F.least(F.floor(F.col(r) * STEPS), F.lit(STEPS)).cast("int").alias("step"))

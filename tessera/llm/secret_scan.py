@@ -7,7 +7,8 @@ trained on labelled findings; ``sample_findings`` builds such a set by placing i
 and common look-alikes (hashes, identifiers, file names, placeholders) among words of real texts and finding them there
 as in any other text.
 
-Null and empty texts have no findings.  Repeated rows are scanned each on their own.
+Null and empty texts and empty tables have no findings.  Texts of any length are scanned whole.  Repeated rows are scanned
+each on their own.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ BEFORE, AFTER = 40, 12
 MASK = "[SECRET]"
 #: Labelled findings to train on.
 FINDINGS = 8_000
+#: With fewer long texts than this, as many invented ones are added as surroundings.
+SPARE_TEXTS = 500
 FEATURES = ["length", "digits", "capitals", "kind_changes", "case_changes", "variety", "hexadecimal", "dashes", "dictionary",
             "path", "credential_word", "harmless_word", "known_prefix"]
 
@@ -82,12 +85,20 @@ def in_context(found: str, between: str) -> Column:
     return F.transform(found, finding)
 
 
+def invented_texts(spark: SparkSession) -> DataFrame:
+    """``SPARE_TEXTS`` texts of meaningless words, for corpora too small to learn from."""
+    letters = F.translate(F.sha2(F.col("id").cast("string"), 512), "0123456789", "  aeiolnrs")
+    return spark.range(SPARE_TEXTS).select(letters.alias("text"))
+
+
 def sample_findings(docs: DataFrame, findings: int = FINDINGS) -> DataFrame:
     """``before``, ``value``, ``after`` and ``label`` (1: a credential) for about so many findings.
 
     All values are invented: they are cut from hashes of the text around them.
     """
     texts = docs.where("length(text) > 60").select("text")
+    if texts.limit(SPARE_TEXTS).count() < SPARE_TEXTS:
+        texts = texts.unionByName(invented_texts(docs.sparkSession))
     h = F.col("hex")
     mixed = F.translate(F.base64(F.unhex(h)), "+/=", "aB7")
     upper = F.upper(F.translate(F.lower(mixed), "0189", "kxqz"))
@@ -182,7 +193,15 @@ def scan(spark: SparkSession, docs: DataFrame, forest: PipelineModel) -> DataFra
 
 
 def redact(spark: SparkSession, docs: DataFrame, forest: PipelineModel) -> DataFrame:
-    """``docs`` with each credential in ``text`` replaced by ``MASK``; ``n_chars``, if there, follows."""
+    """``docs`` with each credential in ``text`` replaced by ``MASK``; ``n_chars``, if there, follows.
+
+    Other columns may have any name.
+    """
+    numbered = docs.toDF(*[c if c in ("text", "n_chars") else f"column_{i}" for i, c in enumerate(docs.columns)])
+    return _redact(spark, numbered, forest).toDF(*docs.columns)
+
+
+def _redact(spark: SparkSession, docs: DataFrame, forest: PipelineModel) -> DataFrame:
     hits = candidates(spark, docs, docs.columns)
     secrets = (judge(hits, forest, []).where("is_secret").groupBy("scan_row")
                .agg(F.collect_set("number").alias("scan_secret")))
