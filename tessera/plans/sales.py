@@ -42,12 +42,13 @@ ENRICHED_COLUMNS = ["line_id", "transaction_id", "date", "product", "quantity",
 def is_json_object(payload: Column) -> Column:
     """True when the whole text is exactly one JSON object (``{}`` included); never NULL.
 
-    Wrapped in an object and in a list, the text must still parse, which text after the closing
-    brace, a second object or single quotes prevent.
+    The text must start with a brace and be the only element when put in a list.  Only a single quote or a closing
+    bracket could make other text pass, so only such lines are parsed once more, inside an object and strictly.
     """
-    inner = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), "v map<string,string>", {"allowSingleQuotes": "false"})
     listed = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
-    return F.coalesce(F.json_object_keys(payload).isNotNull() & inner["v"].isNotNull() & (listed == 1), F.lit(False))
+    inner = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), "v map<string,string>", {"allowSingleQuotes": "false"})
+    strict = F.when(payload.rlike("['\\]]"), inner["v"].isNotNull()).otherwise(True)
+    return F.coalesce(payload.rlike(r"^[ \t\r\n]*\{") & (listed == 1) & strict, F.lit(False))
 
 
 def _feed_fields(feed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
