@@ -5,7 +5,7 @@ Messages are distinct by ``message_id``; a repeated delivery counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.timefmt import utc_day
@@ -80,11 +80,9 @@ def influence(messages: DataFrame, work_folder: str, damping: float = DAMPING, e
                  .unionByName(passed, allowMissingColumns=True)
                  .groupBy("user_id").agg(F.max("links").alias("links"), F.max("before").alias("before"), F.sum("gain").alias("gain"))
                  .withColumn("score", (1 - damping) / n + damping * (F.col("gain") + idle / n)))
-        seen = Observation()
-        after = after.observe(seen, F.max(F.abs(F.col("score") - F.col("before")) / F.col("before")).alias("change"),
-                              F.sum(F.when(F.col("links") == 0, F.col("score")).otherwise(0.0)).alias("idle"))
-        scores = write_table(after.select("user_id", "links", "score"), f"{work_folder}/scores-{step}")
-        change, idle = seen.get["change"], seen.get["idle"]
+        scores = write_table(after.select("user_id", "links", "before", "score"), f"{work_folder}/scores-{step}")
+        change, idle = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("before")),
+                                  F.sum(F.when(F.col("links") == 0, F.col("score")).otherwise(0.0))).first()
         step += 1
     return scores.select("user_id", "score")
 
