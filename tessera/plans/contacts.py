@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.timefmt import utc_day
+from tessera.functions.timefmt import MICROS_PER_SECOND, utc_day
+from tessera.operators.medians import middle_sums
+from tessera.operators.timelines import with_neighbour
 from tessera.plans.messages import read_messages
 from tessera.session import run_folder
 from tessera.sources.tables import write_table
@@ -87,6 +89,29 @@ def influence(messages: DataFrame, work_folder: str, damping: float = DAMPING, e
     return scores.select("user_id", "score")
 
 
+def reply_times(messages: DataFrame, work_folder: str) -> DataFrame:
+    """Per user who was written to: replies, their median time in seconds, and contacts who still wait.
+
+    The messages between two users form turns, each of one sender.  A turn's first message starts a wait, and the
+    first message of the next turn is the reply that ends it.  Messages to oneself don't count.
+    """
+    pair, order = ["low", "high"], ["sent_at", "message_id"]
+    single = write_table(
+        messages.where("sender_id <> recipient_id").select(
+            "message_id", "sender_id", "recipient_id", "sent_at", F.least("sender_id", "recipient_id").alias("low"),
+            F.greatest("sender_id", "recipient_id").alias("high"), utc_day(F.col("sent_at")).alias("day")).distinct(),
+        f"{work_folder}/messages")
+    before = with_neighbour(single, pair, "day", order, F.struct("sender_id"), "before")
+    turns = write_table(before.where("before is null or before.sender_id <> sender_id").drop("before"), f"{work_folder}/turns")
+    waits = write_table(
+        with_neighbour(turns, pair, "day", order, F.struct("sent_at"), "reply", following=True)
+        .select(F.col("recipient_id").alias("user_id"), (F.unix_micros("reply.sent_at") - F.unix_micros("sent_at")).alias("micros")),
+        f"{work_folder}/waits")
+    totals = waits.groupBy("user_id").agg(F.count("micros").alias("replies"), F.count_if(F.col("micros").isNull()).alias("waiting"))
+    return totals.join(middle_sums(waits, ["user_id"], "micros", "twice"), "user_id", "left").select(
+        "user_id", "replies", (F.col("twice") / (2 * MICROS_PER_SECOND)).alias("median_reply_seconds"), "waiting")
+
+
 # ---- jobs over a folder of input tables -------------------------------------------------
 
 
@@ -96,3 +121,20 @@ def run_conversations(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_influence(spark: SparkSession, folder: str) -> DataFrame:
     return influence(read_messages(spark, folder), run_folder(spark, "influence"))
+
+
+def run_reply_times(spark: SparkSession, folder: str) -> DataFrame:
+    return reply_times(read_messages(spark, folder), run_folder(spark, "reply-times"))
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+
+REPLY_TIMES_SQL = """
+WITH m AS (SELECT DISTINCT message_id, sender_id, recipient_id, sent_at, least(sender_id, recipient_id) AS a,
+                  greatest(sender_id, recipient_id) AS b FROM message_log WHERE sender_id <> recipient_id),
+t AS (SELECT * FROM m QUALIFY sender_id IS DISTINCT FROM lag(sender_id) OVER (PARTITION BY a, b ORDER BY sent_at, message_id)),
+w AS (SELECT recipient_id AS user_id,
+             epoch_us(lead(sent_at) OVER (PARTITION BY a, b ORDER BY sent_at, message_id)) - epoch_us(sent_at) AS us FROM t)
+SELECT user_id, count(us) AS replies, median(us) / 1000000 AS median_reply_seconds, count(*) - count(us) AS waiting
+FROM w GROUP BY user_id
+"""

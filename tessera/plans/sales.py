@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.money import AMOUNT, FINE_AMOUNT, PRICE, dec
-from tessera.sources.tables import read_table
+from tessera.functions.timefmt import utc_day
+from tessera.operators.timelines import with_neighbour, with_position
+from tessera.session import run_folder
+from tessera.sources.tables import read_table, write_table
 
 FEED_SCHEMA = "line_id bigint, source_file string, received_at timestamp, payload string"
 
@@ -34,6 +37,10 @@ DISCOUNT_RATE = "0.05"
 WHOLE_NUMBER = r"^-?[0-9]+\z"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+#: A text field that holds a JSON number.
+NUMBER_AS_TEXT = r'"(?:transaction_id|date|product|region)"\s*:\s*[-0-9]'
+#: Everything up to the next JSON number outside of strings, and that number.
+NEXT_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 ENRICHED_COLUMNS = ["line_id", "transaction_id", "date", "product", "quantity", "price", "region",
                     "total_amount", "category", "discount", "final_amount"]
@@ -51,13 +58,18 @@ def is_json_object(payload: Column) -> Column:
     return F.coalesce(payload.rlike(r"^[ \t\r\n]*\{") & (listed == 1) & strict, F.lit(False))
 
 
+def with_quoted_numbers(payload: Column) -> Column:
+    """The payload with its numbers as strings if a text field holds one: reading JSON would rewrite 1.50 as 1.5."""
+    return F.when(payload.rlike(NUMBER_AS_TEXT), F.regexp_replace(payload, NEXT_NUMBER, '$1"$2"')).otherwise(payload)
+
+
 def _feed_fields(feed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """The raw sale fields of every line and whether the line holds a JSON object.
 
     ``json_tuple`` stops at the first closing brace, so the line as a whole is checked apart.
     """
     raw = [f"_{f}" for f in SALE_FIELDS]
-    fields = feed.select(*keep, "payload", F.json_tuple(F.col("payload"), *SALE_FIELDS).alias(*raw))
+    fields = feed.select(*keep, "payload", F.json_tuple(with_quoted_numbers(F.col("payload")), *SALE_FIELDS).alias(*raw))
     return fields.withColumn("_object", is_json_object(F.col("payload")))
 
 
@@ -291,6 +303,16 @@ SELECT m.month, m.category, m.transactions, m.revenue, b.revenue AS previous_rev
 FROM m LEFT JOIN m b ON b.category = m.category AND b.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
 """
 
+HISTORY_SQL = f"""
+WITH e AS (SELECT e.*, f.received_at FROM ({ENRICHED_SQL}) e JOIN sales_feed f USING (line_id) WHERE e.transaction_id IS NOT NULL),
+c AS (SELECT *, {{'a': date, 'b': product, 'c': quantity, 'd': price, 'e': region}} AS v FROM e),
+s AS (SELECT * FROM c WINDOW w AS (PARTITION BY transaction_id ORDER BY received_at, line_id)
+      QUALIFY row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w)
+SELECT transaction_id, CAST(row_number() OVER w AS INTEGER) AS version, received_at AS valid_from, lead(received_at) OVER w AS valid_to,
+       date, product, quantity, price, region, final_amount
+FROM s WINDOW w AS (PARTITION BY transaction_id ORDER BY received_at, line_id)
+"""
+
 
 # ---- the whole ETL and the kept transactions table -----------------------------------------
 
@@ -382,10 +404,50 @@ def merge_latest_job(spark: SparkSession, feed: DataFrame, table_path: str) -> D
 
 
 def run_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
-    from tessera.session import run_folder
-
     return merge_latest_job(spark, read_feed(spark, folder), f"{run_folder(spark, 'transactions')}/kept")
 
 
 def run_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_trend(latest_by_transaction(enrich(parse_feed(read_feed(spark, folder)), keep_arrival=True)))
+
+
+def history(lines: DataFrame, work_folder: str) -> DataFrame:
+    """Every version of each transaction with the time it was valid, from enriched lines with their arrival.
+
+    A line starts a version if it differs from the transaction's line before it; a return to earlier values is a
+    new version.  The newest version has no ``valid_to``.
+    """
+    key, order = ["transaction_id"], ["received_at", "line_id"]
+    values = F.struct("date", "product", "quantity", "price", "region")
+    lines = lines.withColumn("day", utc_day(F.col("received_at")))
+    starts = with_neighbour(lines, key, "day", order, values, "before").where(~F.col("before").eqNullSafe(values)).drop("before")
+    starts = write_table(starts, f"{work_folder}/starts")
+    numbered = with_position(starts, key, "day", order, "version")
+    ended = with_neighbour(numbered, key, "day", order, F.struct("received_at"), "next", following=True)
+    return ended.select("transaction_id", F.col("version").cast("int").alias("version"), F.col("received_at").alias("valid_from"),
+                        F.col("next.received_at").alias("valid_to"), "date", "product", "quantity", "price", "region", "final_amount")
+
+
+def history_job(spark: SparkSession, feed: DataFrame, table_path: str) -> DataFrame:
+    """Add a feed to the lines kept at ``table_path`` and write the history of all of them anew.
+
+    Lines are kept by ``line_id``, since a late line can split a version.  Feeding lines again, or in any order,
+    gives the same history.
+    """
+    from tessera.sources.versions import latest_version, next_version, write_once
+
+    lines = enrich(parse_feed(feed), keep_arrival=True).where("transaction_id is not null")
+    current = latest_version(spark, f"{table_path}/lines")
+    if current is not None:
+        kept = spark.read.parquet(f"{table_path}/lines/v={current}").select(*lines.columns)
+        lines = kept.unionByName(lines.join(kept.select("line_id"), "line_id", "left_anti"))
+    version = next_version(spark, f"{table_path}/lines")
+    write_once(lines, f"{table_path}/lines/v={version}")
+    lines = spark.read.parquet(f"{table_path}/lines/v={version}")
+    target = f"{table_path}/history/v={version}"
+    write_once(history(lines, run_folder(spark, "sales-history")), target)
+    return spark.read.parquet(target)
+
+
+def run_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history_job(spark, read_feed(spark, folder), f"{run_folder(spark, 'sales-history')}/kept")

@@ -8,11 +8,14 @@ far more than the rest are reduced in every task before the shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.timefmt import utc_day, utc_text
 from tessera.operators.cells import row_cells
+from tessera.operators.medians import middle_sums
 from tessera.session import run_folder
 from tessera.sources.tables import read_table, write_table
 from tessera.sources.versions import latest_version, next_version, write_once
@@ -25,6 +28,10 @@ CELL_FIELDS = {"location:city": "city", "location:building": "building", "locati
 SENSOR_CELL_COLUMNS = ["sensor_id", "family", "qualifier", "value"]
 NUMBER_WITH_DOT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 ABSOLUTE_ZERO = -273.15
+SHORT_NUMBER = r"^[+-]?[0-9]{1,6}(\.[0-9]{1,6})?\z"
+MILLION = 1_000_000
+#: A reading is an outlier beyond so many times its sensor's usual spread.
+OUTLIER_SPREADS = 5
 DEFAULT_SENSOR = "cap-0001"
 DEFAULT_CITY = "Rimi"
 
@@ -134,6 +141,30 @@ def city_averages(cells: DataFrame) -> DataFrame:
                                     _mean(_temperature_number(F.col("temperature"))))
 
 
+def mark_outliers(readings: DataFrame, output_folder: str, spreads: int | Decimal = OUTLIER_SPREADS) -> DataFrame:
+    """Write the readable temperatures with a column ``outlier``, in a folder for each of its values, and return them.
+
+    ``usual`` is the sensor's median temperature.  An outlier differs from it by more than ``spreads`` times
+    the median difference, compared exactly in whole millionths.  A reading sent again counts once, with its smallest
+    id; text that is not a short decimal number takes no part.
+    """
+    same = [c for c in READING_COLUMNS if c != "reading_id"]
+    readable = write_table(
+        readings.where(F.col("temperature").rlike(SHORT_NUMBER)).groupBy(*same).agg(F.min("reading_id").alias("reading_id"))
+        .select("reading_id", "sensor_id", "measured_at", "temperature",
+                (F.col("temperature").cast("decimal(12,6)") * MILLION).cast("bigint").alias("millionths")),
+        f"{output_folder}/readable")
+    # Twice the median, and twice each difference from it, are whole numbers.
+    twice = readable.join(middle_sums(readable, ["sensor_id"], "millionths", "usual"), "sensor_id") \
+        .withColumn("difference", F.abs(2 * F.col("millionths") - F.col("usual")))
+    twice = write_table(twice, f"{output_folder}/differences")
+    marked = twice.join(middle_sums(twice, ["sensor_id"], "difference", "spread"), "sensor_id").select(
+        "reading_id", "sensor_id", "measured_at", "temperature", (F.col("usual") / (2 * MILLION)).alias("usual"),
+        (2 * F.col("difference") > F.lit(spreads) * F.col("spread")).alias("outlier"))
+    marked.write.partitionBy("outlier").parquet(f"{output_folder}/marked")
+    return readings.sparkSession.read.schema(marked.schema).parquet(f"{output_folder}/marked")
+
+
 # ---- jobs over a folder of input tables -------------------------------------------------
 
 
@@ -161,6 +192,10 @@ def run_daily_temperatures(spark, folder):
     return write_table(daily_temperatures(read_readings(spark, folder)), f"{run_folder(spark, 'sensors')}/daily")
 
 
+def run_outliers(spark, folder):
+    return mark_outliers(read_readings(spark, folder), run_folder(spark, "outliers")).where("outlier").drop("outlier")
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------
 
 LOAD_SQL = """
@@ -215,3 +250,18 @@ SELECT sensor_id, day, count(*) AS readings, count(*) - count(t) AS unusable, mi
        max(t) AS max_temperature, avg(t) AS avg_temperature
 FROM u GROUP BY ALL
 """
+
+OUTLIERS_SQL = """
+WITH r AS (SELECT min(reading_id) AS reading_id, sensor_id, measured_at, temperature, CAST(temperature AS DECIMAL(18,6)) AS t
+           FROM sensor_readings WHERE regexp_full_match(temperature, '[+-]?[0-9]{1,6}(\\.[0-9]{1,6})?')
+           GROUP BY sensor_id, city, building, room, temperature, humidity, measured_at),
+o AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY t) AS i, count(*) OVER (PARTITION BY sensor_id) AS n FROM r),
+u AS (SELECT sensor_id, sum(CASE WHEN i = (n + 1) // 2 THEN t ELSE 0 END + CASE WHEN i = n // 2 + 1 THEN t ELSE 0 END) AS twice
+      FROM o GROUP BY sensor_id),
+d AS (SELECT r.*, twice, abs(2 * t - twice) AS d FROM r JOIN u USING (sensor_id)),
+p AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY d) AS i, count(*) OVER (PARTITION BY sensor_id) AS n FROM d),
+s AS (SELECT sensor_id, sum(CASE WHEN i = (n + 1) // 2 THEN d ELSE 0 END + CASE WHEN i = n // 2 + 1 THEN d ELSE 0 END) AS spread
+      FROM p GROUP BY sensor_id)
+SELECT reading_id, sensor_id, measured_at, temperature, CAST(twice AS DOUBLE) / 2 AS usual
+FROM d JOIN s USING (sensor_id) WHERE 2 * d > 5 * spread
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.timefmt import MICROS_PER_SECOND
-from tessera.plans.weblogs import parse_lines, read_lines, valid_requests
+from tessera.operators.timelines import with_neighbour
+from tessera.plans.weblogs import PARSED_SQL, parse_lines, read_lines, valid_requests
 from tessera.session import run_folder
 from tessera.sources.tables import write_table
 
@@ -25,6 +26,11 @@ def page_of(path: Column) -> Column:
     return F.substring_index(path, "?", 1)
 
 
+def time_slot(pause_seconds: int) -> Column:
+    """The number of the slot, as long as the pause that ends a visit, in which a request falls."""
+    return F.floor(F.unix_micros("ts") / (pause_seconds * MICROS_PER_SECOND))
+
+
 def _totals() -> list[Column]:
     return [F.sum("requests").alias("requests"), F.sum("errors").alias("errors"), F.min("first").alias("first"),
             F.max("last").alias("last")]
@@ -32,9 +38,8 @@ def _totals() -> list[Column]:
 
 def slot_counts(parsed: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
     """Requests and errors per address, time slot and page, with the first and the last request."""
-    slot = F.floor(F.unix_micros("ts") / (pause_seconds * MICROS_PER_SECOND))
     place = F.struct("ts", "line_id")
-    return valid_requests(parsed).groupBy("ip", slot.alias("slot"), page_of(F.col("path")).alias("page")).agg(
+    return valid_requests(parsed).groupBy("ip", time_slot(pause_seconds).alias("slot"), page_of(F.col("path")).alias("page")).agg(
         F.count("*").alias("requests"), F.count_if(F.col("status") >= ERROR_STATUS).alias("errors"),
         F.min(place).alias("first"), F.max(place).alias("last"))
 
@@ -66,8 +71,44 @@ def run_visits_job(lines: DataFrame, output_folder: str, pause_seconds: int = PA
     return write_table(visits(slots, pause_seconds), f"{output_folder}/visits")
 
 
+def page_flow(requests: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
+    """How often each page leads to each next page of a visit, and the share of its requests that do.
+
+    ``requests`` hold ip, slot, ts, line_id and page.  ``next_page`` is NULL where visits end; a reload leads from a
+    page to itself.
+    """
+    steps = with_neighbour(requests, ["ip"], "slot", ["ts", "line_id"], F.struct("ts", "page"), "next", following=True)
+    pause = F.unix_micros("next.ts") - F.unix_micros("ts")
+    moves = steps.groupBy("page", F.when(pause <= pause_seconds * MICROS_PER_SECOND, F.col("next.page")).alias("next_page")) \
+        .agg(F.count("*").alias("moves"))
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("page")))
+
+
+def run_page_flow_job(lines: DataFrame, output_folder: str, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
+    """Parse the log once, write the table of moves between pages to ``output_folder`` and return it."""
+    requests = valid_requests(parse_lines(lines)).select(
+        "ip", time_slot(pause_seconds).alias("slot"), "ts", "line_id", page_of(F.col("path")).alias("page"))
+    return write_table(page_flow(write_table(requests, f"{output_folder}/requests"), pause_seconds), f"{output_folder}/flow")
+
+
 # ---- jobs over a folder of input tables -------------------------------------------------
 
 
 def run_visits(spark: SparkSession, folder: str) -> DataFrame:
     return run_visits_job(read_lines(spark, folder), run_folder(spark, "visits"))
+
+
+def run_page_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return run_page_flow_job(read_lines(spark, folder), run_folder(spark, "page-flow"))
+
+
+# ---- reference SQL (DuckDB) over the parsed requests and their visits ----------------------
+
+PAGE_FLOW_SQL = f"""
+WITH r AS (SELECT ip, ts, line_id, split_part(path, '?', 1) AS page FROM ({PARSED_SQL}) WHERE is_valid),
+n AS (SELECT page, ts, lead(ts) OVER w AS next_ts, lead(page) OVER w AS next_page
+      FROM r WINDOW w AS (PARTITION BY ip ORDER BY ts, line_id)),
+m AS (SELECT page, CASE WHEN next_ts - ts <= INTERVAL 30 MINUTE THEN next_page END AS next_page, count(*) AS moves
+      FROM n GROUP BY ALL)
+SELECT page, next_page, moves, moves / sum(moves) OVER (PARTITION BY page) AS share FROM m
+"""

@@ -180,6 +180,25 @@ def top_salaries(employees: DataFrame, departments: DataFrame, k: int = 3) -> Da
     )
 
 
+def pay_review(employees: DataFrame) -> DataFrame:
+    """Each employee with the salary that their department and age lead one to expect.
+
+    The expected salary is a level per department plus one amount per year of age for the whole company, fitted by
+    least squares.  The fit needs only sums per department, which are exact; the rows are never
+    gathered.  Identical rows count once, rows without age, department or salary are left out.
+    """
+    counted = employees.dropna(subset=["age", "department_id", "salary"]).distinct()
+    x, y = (F.col(c).cast("decimal(10,0)") for c in ("age", "salary"))
+    sums = counted.groupBy("department_id").agg(
+        F.count("*").alias("n"), F.sum(x).alias("x"), F.sum(y).alias("y"), F.sum(x * y).alias("xy"), F.sum(x * x).alias("xx"))
+    with_age, of_age = sums.agg(F.sum(F.expr("cast(n * xy - x * y as double) / n")), F.sum(F.expr("cast(n * xx - x * x as double) / n"))).first()
+    per_year = with_age / of_age if of_age else 0.0
+    levels = sums.select("department_id", (F.col("x") / F.col("n")).cast("double").alias("mean_age"),
+                         (F.col("y") / F.col("n")).cast("double").alias("mean_salary"))
+    return counted.join(levels, "department_id").select(
+        *EMPLOYEE_COLUMNS, (F.col("mean_salary") + per_year * (F.col("age") - F.col("mean_age"))).alias("expected_salary"))
+
+
 # ---- jobs over a folder of input tables -------------------------------------------------
 
 
@@ -211,6 +230,10 @@ def run_headcount_and_salary(spark, folder):
     return headcount_and_salary(read_employees(spark, folder))
 
 
+def run_pay_review(spark, folder):
+    return pay_review(read_employees(spark, folder))
+
+
 def run_department_stats_ranked(spark, folder):
     return department_stats_ranked(read_employees(spark, folder))
 
@@ -285,3 +308,10 @@ FROM employees e JOIN departments d ON e.department_id = d.id
 WHERE e.salary IS NOT NULL
 ORDER BY e.salary DESC, e.name ASC NULLS LAST, d.name ASC NULLS LAST LIMIT 3
 """
+
+PAY_REVIEW_SQL = """
+WITH e AS (SELECT DISTINCT * FROM employees WHERE age IS NOT NULL AND department_id IS NOT NULL AND salary IS NOT NULL),
+m AS (SELECT *, avg(age) OVER w AS mean_age, avg(salary) OVER w AS mean_salary FROM e WINDOW w AS (PARTITION BY department_id)),
+b AS (SELECT coalesce(sum((age - mean_age) * (salary - mean_salary)) / nullif(sum((age - mean_age) ** 2), 0), 0) AS per_year FROM m)
+SELECT id, name, age, department_id, salary, mean_salary + per_year * (age - mean_age) AS expected_salary FROM m, b
+"""

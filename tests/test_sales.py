@@ -102,3 +102,16 @@ def test_line_breaks_and_huge_quantities(spark):
     first = enriched.where("line_id = 0").first()
     assert first.quantity is None and first.date is None
     assert {r.region: r.total_quantity for r in sales.by_region(enriched).collect()} == {"Quay": None, "Dunes": None}
+
+
+def test_numbers_in_text_fields_keep_their_own_text(spark):
+    # Made-up lines: numbers where text is expected, numbers inside strings and nested objects, a very long string.
+    long = r'\\\"' * 50_000
+    payloads = ['{"product": 1.50, "region": -1e2, "quantity": 3, "price": 1.50}',
+                '{"note": "\\"region\\": 7.10", "meta": {"region": 2.50}, "region": "2.5", "date": 20260101, "price": "1e1"}',
+                f'{{"note": "{long}", "transaction_id": 0.10, "quantity": 3.0}}']
+    feed = spark.createDataFrame([(i, "f", None, p) for i, p in enumerate(payloads)], sales.FEED_SCHEMA)
+    got = sales.parse_feed(feed).orderBy("line_id").collect()
+    assert [(r.transaction_id, r.date, r.product, r.quantity, r.price, r.region) for r in got] == [
+        (None, None, "1.50", 3, Decimal("1.50"), "-1e2"), (None, "20260101", None, None, Decimal(10), "2.5"),
+        ("0.10", None, None, None, None, None)]
