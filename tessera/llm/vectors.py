@@ -6,10 +6,11 @@ least.  For a bucket, that score divided by the lengths of the query and of the
 above 1 the bucket holds nothing for the query.  Otherwise candidates are pruned before products are computed in full:
 with a low cosine bound by their own length alone, with a high one by their largest coordinates
 (the rest can add at most the product of the remaining lengths).  What is left is verified by its
-whole product, in 64-bit integers.
+whole product.  Products are exact: where vectors are too long for double precision, it only picks the
+candidates, and whole numbers of any size decide.
 
-Vectors that are null, empty or hold null or non-finite components take no part, nor do those with
-components too large for exact sums.  Only vectors of one dimension are compared with each other.
+Vectors that are null, empty or hold null or non-finite components take no part.  Scores beyond the range
+of a bigint are given as its nearest end, and components beyond 1e150 count as 1e150.  Only vectors of one dimension are compared with each other.
 Queries do not find rows with their own id.  Ties go to the smaller id.  Rows with equal id and
 vector count once; rows with equal id and different vectors are each searched and found.
 """
@@ -35,16 +36,23 @@ QUERY_BLOCK = 1024
 #: A local cosine bound from which coordinates prune better than length.
 COORDINATE_BOUND = 0.6
 FOCUS = 16
-#: Components below this keep sums of up to 2048 products exact in double precision.
-LIMIT = 1 << 21
+#: Whole numbers up to this size are exact in double precision.
+EXACT = 2.0**53
+#: Squares of components up to this size can be summed up.
+LARGEST = 1e150
+LONG = np.iinfo(np.int64)
 
 
 def whole_numbers(vector: str, scale: int = SCALE) -> Column:
     """Each component times ``scale``, rounded down, or null where the vector takes no part."""
     v = F.col(vector).cast("array<double>")
-    fine = F.coalesce((F.size(v) > 0) & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x * scale) < LIMIT)),
-                      F.lit(False))
-    return F.when(fine, F.transform(v, lambda x: F.floor(x * scale).cast("int")))
+    fine = F.coalesce((F.size(v) > 0) & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+    def whole(x: Column) -> Column:
+        large = F.greatest(F.least(x * scale, F.lit(LARGEST)), F.lit(-LARGEST))
+        return F.when(F.abs(x * scale) < EXACT, F.floor(x * scale).cast("double")).otherwise(large)
+
+    return F.when(fine, F.transform(v, whole))
 
 
 def _packed(rows: DataFrame, keys: list[str], names: dict[str, str]) -> DataFrame:
@@ -55,14 +63,35 @@ def _packed(rows: DataFrame, keys: list[str], names: dict[str, str]) -> DataFram
         out = {k: table.column(k).slice(0, 1).combine_chunks() for k in keys}
         for f in fields:
             values = table.column(f).combine_chunks()
-            flat = values.flatten() if pa.types.is_list(values.type) else values
-            out[f] = pa.array([flat.to_numpy(zero_copy_only=False).tobytes()], pa.binary())
+            matrix = pa.types.is_list(values.type)
+            flat = (values.flatten() if matrix else values).to_numpy(zero_copy_only=False)
+            if matrix and np.abs(flat).max() <= np.iinfo(np.int32).max:
+                flat = flat.astype(np.int32)
+            out[f] = pa.array([flat.tobytes()], pa.binary())
         return pa.table(out)
 
     schema = ", ".join([f"{k} {names[k]}" for k in keys] + [f"{f} binary" for f in fields])
     return rows.select(*keys, *fields).groupBy(*keys).applyInArrow(pack, schema)
 
 
+def _matrix(packed: bytes, rows: int, dim: int) -> np.ndarray:
+    """A packed matrix, which holds 32-bit integers where all its components fit."""
+    kind = np.int32 if len(packed) == 4 * rows * dim else np.float64
+    return np.frombuffer(packed, kind).reshape(rows, dim).astype(np.float64)
+
+
+def exact_best(vectors: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and exact products of the vectors that can be among the ``k`` best, whatever their size."""
+    near = vectors @ query
+    error = len(query) * 2.0**-50 * np.linalg.norm(vectors, axis=1) * np.linalg.norm(query)
+    # Scores beyond a bigint's range are equal, so the smaller ids among them must all stay.
+    needed = min(np.partition(near - error, -k)[-k], float(LONG.max)) if len(near) > k else -np.inf
+    places = np.flatnonzero(near + error >= (needed if needed > LONG.min else -np.inf))
+    whole = [int(x) for x in query]
+    products = [sum(int(a) * b for a, b in zip(row, whole, strict=True)) for row in vectors[places]]
+    return places, np.array([min(max(p, LONG.min), LONG.max) for p in products], np.int64)
+
+
 def best(queries: np.ndarray, query_ids: np.ndarray, bounds: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
          k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query the ids and scores of its up to ``k`` best vectors that reach its bound."""
@@ -70,7 +99,9 @@ def best(queries: np.ndarray, query_ids: np.ndarray, bounds: np.ndarray, vectors
     order = np.argsort(-lengths, kind="stable")
     vectors, ids, lengths = vectors[order], ids[order], lengths[order]
     focus = np.argsort(-np.abs(vectors).sum(axis=0))[:FOCUS]
-    rest = np.sqrt(np.maximum(lengths**2 - (vectors[:, focus]**2).sum(axis=1), 0))
+    others = np.setdiff1d(np.arange(vectors.shape[1]), focus)
+    rest = np.linalg.norm(vectors[:, others], axis=1)
+    exact = float(np.abs(vectors).max()) * float(np.abs(queries).max()) * vectors.shape[1] < EXACT
     for i, query in enumerate(queries):
         size = np.linalg.norm(query)
         needed = bounds[i] / max(size * lengths[0], 1e-9)
@@ -81,11 +112,17 @@ def best(queries: np.ndarray, query_ids: np.ndarray, bounds: np.ndarray, vectors
             last = int(np.searchsorted(-lengths * size, -bounds[i] * (1 - 1e-9), side="right"))
         chosen = np.arange(last)
         if needed > COORDINATE_BOUND:
-            others = np.sqrt(max(size**2 - (query[focus]**2).sum(), 0))
-            most = vectors[:last, focus] @ query[focus] + rest[:last] * others
-            chosen = np.flatnonzero(most * (1 + 1e-9) + 1e-6 >= bounds[i])
-        scores = (vectors[:last] @ query if len(chosen) == last else vectors[chosen] @ query).astype(np.int64)
-        keep = (scores >= bounds[i]) & (ids[chosen] != query_ids[i])
+            most = vectors[:last, focus] @ query[focus] + rest[:last] * np.linalg.norm(query[others])
+            # Rounding can hide a share of the lengths' product, not only of the sum.
+            chosen = np.flatnonzero(most + 1e-9 * lengths[:last] * size + 1e-6 >= bounds[i])
+        if exact:
+            scores = (vectors[:last] @ query if len(chosen) == last else vectors[chosen] @ query).astype(np.int64)
+        else:
+            chosen = chosen[ids[chosen] != query_ids[i]]
+            places, scores = exact_best(vectors[chosen], query, k)
+            chosen = chosen[places]
+        # Bounds are doubles, which may have been rounded up.
+        keep = (scores >= bounds[i] - abs(bounds[i]) * 1e-12) & (ids[chosen] != query_ids[i])
         scores, found = scores[keep], ids[chosen][keep]
         top = np.lexsort((found, -scores))[:k]
         yield i, found[top], scores[top]
@@ -97,7 +134,7 @@ def search(spark: SparkSession, table: DataFrame, is_query: Column, vec_id: str
     rows = (table.select(F.col(vec_id).cast("long").alias("id"), whole_numbers(embedding).alias("v"), is_query.alias("asks"))
             .where("v is not null and id is not null").distinct()
             .withColumn("dim", F.size("v"))
-            .withColumn("length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x))))
+            .withColumn("length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))))
     rows = stored(spark, rows, "vectors")
     shares = [1 - i / BUCKETS for i in range(1, BUCKETS)]
     edges = rows.agg(F.percentile_approx("length", shares, 10_000)).first()[0] or []
@@ -117,11 +154,10 @@ def search(spark: SparkSession, table: DataFrame, is_query: Column, vec_id: str
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for r in batch.to_pylist():
-                    matrix = lambda b, dim=r["dim"]: np.frombuffer(b, np.int32).reshape(-1, dim).astype(np.float64)
-                    asking = np.frombuffer(r["query_id"], np.int64)
+                    asking, ids = np.frombuffer(r["query_id"], np.int64), np.frombuffer(r["id"], np.int64)
                     keys = np.frombuffer(r["query_key"], np.int64)
-                    found = list(best(matrix(r["query"]), asking, np.frombuffer(r["bound"], np.float64),
-                                      matrix(r["v"]), np.frombuffer(r["id"], np.int64), k))
+                    found = list(best(_matrix(r["query"], len(asking), r["dim"]), asking, np.frombuffer(r["bound"], np.float64),
+                                      _matrix(r["v"], len(ids), r["dim"]), ids, k))
                     sizes = [len(f[1]) for f in found]
                     at = np.repeat([f[0] for f in found], sizes).astype(int)
                     yield pa.RecordBatch.from_pydict({

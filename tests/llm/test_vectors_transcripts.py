@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -25,6 +27,21 @@ def test_search_matches_all_products(spark):
     assert vectors.search(spark, table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_search_keeps_long_vectors(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, (rng.normal(size=20) * 10.0 ** rng.integers(-1, 9)).tolist()) for i in range(300)]
+    rows += [(300 + i, [x + i / 256 for x in rows[50][1]]) for i in range(20)]
+    rows += [(1000, [1e30] * 20), (1001, [-1e30] * 20), (1002, [1.7e308] + [0.0] * 19)]
+    table = spark.createDataFrame([*rows, (1050, [float("inf")] * 20)], "vec_id bigint, embedding array<double>")
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in vectors.search(spark, table, F.col("vec_id") % 50 == 0).collect()}
+    whole = {i: [math.floor(256 * x) if abs(x) < 1e100 else 10**150 for x in v] for i, v in rows}
+    want = {}
+    for q in (i for i in whole if i % 50 == 0):
+        scores = [(-max(min(sum(a * b for a, b in zip(whole[q], v, strict=True)), 2**63 - 1), -2**63), i) for i, v in whole.items() if i != q]
+        want |= {(q, n): (i, -s) for n, (s, i) in enumerate(sorted(scores)[:5], 1)}
+    assert got == want
+
+
 def test_transcript_turns_across_blocks(spark):
     # Made-up chats; one is long enough to be cut into blocks.
     names = {"user": "Human", "assistant": "AI"}
