@@ -185,17 +185,18 @@ def get_rows_for(cells: DataFrame, keys: DataFrame) -> DataFrame:
     return cells.join(keys.select(*ROW_KEY), ROW_KEY, "left_semi")
 
 
-def scan_rows(cells: DataFrame) -> DataFrame:
+def scan_rows(cells: DataFrame, matching: Column | None = None) -> DataFrame:
     """One row per (table, row key) with its cells as a ``family:qualifier`` map, in key order.
 
     The map of a row is that row's output, so its cells meet in one task by design; binary
-    keys sort as unsigned bytes (``p10`` before ``p2``).
+    keys sort as unsigned bytes (``p10`` before ``p2``).  ``matching``, an aggregate over a row's cells, picks rows.
     """
     name = F.concat(F.col("family"), F.lit(":"), F.coalesce(F.col("qualifier"), F.lit("")))
     entry = F.struct(name.alias("k"), F.col("value").alias("v"))
-    rows = cells.groupBy(*ROW_KEY).agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("cells"))
+    rows = cells.groupBy(*ROW_KEY).agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("cells"),
+                                       (F.lit(True) if matching is None else matching).alias("_matching"))
     return (
-        rows.select(*ROW_KEY, "cells", F.size("cells").cast("int").alias("cell_count"))
+        rows.where("_matching").select(*ROW_KEY, "cells", F.size("cells").cast("int").alias("cell_count"))
         .orderBy("table_name", "row_key")
     )
 
@@ -245,17 +246,13 @@ def scan_where(cells: DataFrame, table: str, family: str, qualifier: str, value:
     """Whole rows (every family) whose live cell at family:qualifier equals ``value`` exactly.
 
     Rows lacking that cell are left out, unless ``keep_missing``: then only rows holding a
-    different value there are left out (an anti join to those keys), as a value filter that
-    lets rows without the column through would.
+    different value there are left out, as a value filter that lets rows without the column
+    through would.  The grouping that builds the rows also decides, so the cells are read once.
     """
     in_table = cells.where(F.col("table_name") == table)
-    at_column = in_table.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
-    wanted = F.lit(bytearray(value))
-    if keep_missing:
-        others = at_column.where(~F.col("value").eqNullSafe(wanted)).select(*ROW_KEY)
-        return scan_rows(in_table.join(others, ROW_KEY, "left_anti"))
-    matching = at_column.where(F.col("value") == wanted).select(*ROW_KEY)
-    return scan_rows(in_table.join(matching, ROW_KEY, "left_semi"))
+    at_column = F.coalesce((F.col("family") == family) & (F.col("qualifier") == qualifier), F.lit(False))
+    equal = F.col("value").eqNullSafe(F.lit(bytearray(value)))
+    return scan_rows(in_table, ~F.bool_or(at_column & ~equal) if keep_missing else F.bool_or(at_column & equal))
 
 
 def column_of_every_row(cells: DataFrame, table: str, column: str) -> DataFrame:

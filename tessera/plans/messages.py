@@ -61,13 +61,14 @@ def message_cells(messages: DataFrame, key_user: str = "recipient_id") -> DataFr
 def latest_received(messages: DataFrame, n: int = LATEST_N, user_id: int | None = None) -> DataFrame:
     """Each recipient's n newest distinct messages, rank 1 the newest (one user if given).
 
-    The user filter sits before the de-duplication and reaches the Parquet scan.
+    The user filter reaches the Parquet scan.  Copies of a message share a rank, so each task cuts the inboxes
+    before any body is shuffled, and only what is left is freed of copies.
     """
     if user_id is not None:
         messages = messages.where(F.col("recipient_id") == user_id)
     order = Window.partitionBy("recipient_id").orderBy(F.col("sent_at").desc(), F.col("message_id").desc())
-    ranked = distinct_messages(messages).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= n).select(
+    ranked = messages.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= n)
+    return ranked.dropDuplicates(["recipient_id", "rank"]).select(
         F.col("recipient_id").alias("user_id"), "rank", "message_id", "sender_id", "sender_name", "body", "sent_at")
 
 
