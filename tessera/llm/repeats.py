@@ -3,7 +3,8 @@
 Every string of ``LENGTH`` bytes (a window) that also starts earlier is removed.  Windows are dealt out by the
 smallest hash among the ``GRAM``-byte strings inside them, so equal windows meet wherever they
 stand.  Neighbouring windows with the same smallest string travel as one piece.  Pieces whose
-smallest string occurs once in the corpus cannot repeat and stay where they are; of equal pieces only the first is sorted.
+smallest string occurs once in the corpus cannot repeat and stay where they are.  Of equal pieces in a chunk of documents only
+the first travels, so a passage that fills the corpus meets once per chunk; of those that meet only the first is sorted.
 Where different pieces share a smallest string, the Burrows-Wheeler transform of the collection is built column by
 column (``column_bwt``); its common prefixes tell which windows are equal.
 
@@ -191,15 +192,24 @@ def mark_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 for g in np.unique(part):
                     own = chosen[part == g]
                     text = np.searchsorted(starts, first[own], side="right") - 1
-                    bytes_of = np.repeat(first[own] - np.cumsum(count[own] + LENGTH - 1) + count[own] + LENGTH - 1,
-                                         count[own] + LENGTH - 1)
+                    order = np.lexsort((first[own], ids[text]))
+                    own, text = own[order], text[order]
+                    ends = first[own] + count[own] + LENGTH - 1
+                    strings: dict[bytes, int] = {}
+                    fresh = np.array([strings.setdefault(content[a:b].tobytes(), i) == i
+                                      for i, (a, b) in enumerate(zip(first[own].tolist(), ends.tolist(), strict=True))])
+                    copies = np.stack([first[own], ends])[:, ~fresh]
+                    own, text = own[fresh], text[fresh]
                     yield pa.RecordBatch.from_pydict({
                         "part": pa.array([int(g)], pa.int64()), "chunk": pa.array([row["chunk"]], pa.int64()),
                         "about": [_pack(np.stack([key[own].view(np.int64), ids[text], first[own], count[own]]))],
-                        "text": [_pack(content[bytes_of + np.arange(len(bytes_of))])]})
+                        "text": [_pack(np.frombuffer(b"".join(strings), np.uint8))],
+                        "copies": pa.array([_pack(copies) if copies.size else None], pa.binary())})
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, ["part"]):
+            copied = table.select(["chunk", "copies"]).drop_null()
+            yield pa.RecordBatch.from_arrays([c.combine_chunks() for c in copied.columns], ["chunk", "spans"])
             about = [_unpack(a, np.int64).reshape(4, -1) for a in table.column("about").to_pylist()]
             chunk = np.repeat(table.column("chunk").to_numpy(), [a.shape[1] for a in about])
             key, ids, first, count = np.concatenate(about, axis=1)
@@ -219,7 +229,7 @@ def mark_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"chunk": pa.array([c], pa.int64()),
                                                   "spans": [_pack(span[:, chunk[edge] == c].astype(np.int64))]})
 
-    spans = (chunks.join(masks, "chunk").mapInArrow(pieces, "part long, chunk long, about binary, text binary")
+    spans = (chunks.join(masks, "chunk").mapInArrow(pieces, "part long, chunk long, about binary, text binary, copies binary")
              .repartition(groups, "part").sortWithinPartitions("part").mapInArrow(removed, "chunk long, spans binary")
              .groupBy("chunk").agg(F.collect_list("spans").alias("spans")))
 
