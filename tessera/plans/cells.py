@@ -120,15 +120,13 @@ def load_catalog_tables(spark: SparkSession, folder: str, database: str) -> list
     """Create one catalog table per declared table and load its live cells into it.
 
     The catalog of tables is small by nature (one row per table), so its rows are read on the
-    driver to issue the DDL; the live cells are resolved once (a reliable checkpoint cuts the
-    lineage) and each table is filled by one distributed insert.
+    driver to issue the DDL; the live cells are resolved once and written with a folder per
+    table, so each table's distributed insert reads only its own cells.
     """
-    from tessera.session import checkpoint_root
-
-    checkpoint_root(spark)
     names = []
-    # resolved once and kept in the shared checkpoint folder; each table's insert reads it
-    cells = live_cells(spark, folder).checkpoint()
+    live, path = live_cells(spark, folder), f"{run_folder(spark, 'cell-tables')}/cells"
+    live.write.partitionBy("table_name").parquet(path)
+    cells = spark.read.schema(live.schema).parquet(path)
     for row in read_catalog(spark, folder).collect():
         families = list(dict.fromkeys(f for f in row.families if f is not None))
         create_cell_table(spark, database, row.table_name, families)
