@@ -31,6 +31,11 @@ def time_slot(pause_seconds: int) -> Column:
     return F.floor(F.unix_micros("ts") / (pause_seconds * MICROS_PER_SECOND))
 
 
+def written_requests(lines: DataFrame, folder: str) -> DataFrame:
+    """The parsed lines, written to ``folder`` before any filter: one before would repeat the parsing for each condition."""
+    return write_table(parse_lines(lines).select("line_id", "ip", "ts", "path", "status", "is_valid"), folder)
+
+
 def _totals() -> list[Column]:
     return [F.sum("requests").alias("requests"), F.sum("errors").alias("errors"), F.min("first").alias("first"),
             F.max("last").alias("last")]
@@ -67,7 +72,7 @@ def visits(slots: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
 
 def run_visits_job(lines: DataFrame, output_folder: str, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
     """Parse the log once, write the table of visits to ``output_folder`` and return it."""
-    slots = write_table(slot_counts(parse_lines(lines), pause_seconds), f"{output_folder}/slots")
+    slots = write_table(slot_counts(written_requests(lines, f"{output_folder}/requests"), pause_seconds), f"{output_folder}/slots")
     return write_table(visits(slots, pause_seconds), f"{output_folder}/visits")
 
 
@@ -86,9 +91,9 @@ def page_flow(requests: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFr
 
 def run_page_flow_job(lines: DataFrame, output_folder: str, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
     """Parse the log once, write the table of moves between pages to ``output_folder`` and return it."""
-    requests = valid_requests(parse_lines(lines)).select(
+    requests = valid_requests(written_requests(lines, f"{output_folder}/requests")).select(
         "ip", time_slot(pause_seconds).alias("slot"), "ts", "line_id", page_of(F.col("path")).alias("page"))
-    return write_table(page_flow(write_table(requests, f"{output_folder}/requests"), pause_seconds), f"{output_folder}/flow")
+    return write_table(page_flow(requests, pause_seconds), f"{output_folder}/flow")
 
 
 # ---- jobs over a folder of input tables -------------------------------------------------
