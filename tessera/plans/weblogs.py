@@ -59,18 +59,16 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # One regex pass per line: a matching line is replaced by its captured fields joined by
     # spaces; any other line comes back unchanged.  A matching line's fourth space-separated
     # token starts with '[' while the replacement's fourth token is the year's digits, so
-    # "changed" is exactly "matched".  The array is built in its own projection, which keeps
-    # the optimizer from re-running the regex for every field.
+    # "changed" is exactly "matched".  The fields leave an explode of one element, past which
+    # the optimizer moves no filter: a filter on the result would otherwise run the regex
+    # again for every field it looks at.
     replaced = lines.select("line_id", *keep, "line",
                             F.regexp_replace(F.col("line"), LOG_LINE, _REPLACEMENT).alias("_replaced"))
-    captured = replaced.select(
-        "line_id", *keep,
-        F.coalesce(F.col("_replaced") != F.col("line"), F.lit(False)).alias("_match"),
-        F.split(F.col("_replaced"), " ").alias("_parts"))
+    captured = replaced.select("line_id", *keep, F.explode(F.array(
+        F.when(F.col("_replaced") != F.col("line"), F.split(F.col("_replaced"), " ")))).alias("_parts"))
     fields = captured.select(
-        "line_id", *keep, "_match",
-        *[F.when(F.col("_match"), F.col("_parts").getItem(i)).alias(f"_{name}")
-          for i, name in enumerate(LOG_FIELDS)])
+        "line_id", *keep, F.col("_parts").isNotNull().alias("_match"),
+        *[F.col("_parts").getItem(i).alias(f"_{name}") for i, name in enumerate(LOG_FIELDS)])
     c = {name: F.col(f"_{name}") for name in LOG_FIELDS}
     hh, mi, ss = (c[n].cast("int") for n in ("hh", "mi", "ss"))
     off_h, off_m = c["off_h"].cast("int"), c["off_m"].cast("int")

@@ -44,6 +44,13 @@ def test_distinct_addresses_within_five_percent(spark, mid_dir):
     assert all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
+def test_filtered_reports_match_each_line_once(spark, mid_dir):
+    lines = L.read_lines(spark, mid_dir)
+    parsed = L.parse_lines(lines)
+    for df in (L.status_by_utc_hour(parsed), L.requests_by_status(parsed), L.top_pages(parsed), L.rejected_lines(lines)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 1
+
+
 def test_odd_lines(spark):
     # Made-up log lines: valid forms first, then broken ones.
     lines = [
