@@ -7,7 +7,10 @@ the rest texts are read again, and the similarity is computed from the full sets
 
 A large bucket is cut into blocks, and one class represents it in all of them.  Classes are compared
 inside their block and with the representative, which joins nearly all of a group of near copies in work linear in its
-size.  Then only classes that are still apart are compared across blocks, so no connection is lost.
+size.  Then only classes that are still apart are compared across blocks, so no connection is lost.  As links lie
+inside groups, those of a group with a large bucket are counted last, once its classes are known: each pair is compared.
+
+MinHash is a method of chance: two texts right at the threshold share no band, or are dropped early, about 3 times in a million.
 
 Texts of fewer than five words have one n-gram of all their words.  Null texts and texts without
 a word are like no other.  Texts of any length are compared as wholes.  Repeated rows are copies of each other.  A null doc_id
@@ -33,15 +36,19 @@ from tessera.sources.tables import read_table
 
 WORDS = 5
 THRESHOLD = 0.8
-TOLERANCE = 1e-6
+TOLERANCE = 1e-9
 BANDS = 32
 ROWS = 5
 #: MinHash values compared before the next decision.
 STEP = 32
 #: Classes in a block of a large bucket.
 BLOCK = 128
-#: Classes in a block when only those still apart are compared: larger, as each is copied once per block it meets.
-APART_BLOCK = 512
+#: Classes in a block when blocks are compared with each other: larger, as each is copied once per block it meets.
+PAIR_BLOCK = 512
+#: N-grams in such a block when links are counted, so that long texts fit in memory.
+BLOCK_GRAMS = 1 << 20
+#: Stands for the band where pairs are compared whether or not they share one.
+ANY_BAND = -1
 #: Pairs looked at together.
 PAIRS = 1 << 16
 #: Candidates whose ids are sent to every executor (about 50 MB); with more, the texts are shuffled to them.
@@ -119,7 +126,7 @@ def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) ->
 
 
 def promising(sketches: np.ndarray, across: np.ndarray, band: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs with different ``across`` marks that first meet in ``band`` and may well reach the threshold."""
+    """Pairs marked in ``across`` that first meet in ``band`` and may well reach the threshold."""
     left, right = np.nonzero(across)
     found = [(left[:0], right[:0])]
     for at in range(0, len(left), PAIRS):
@@ -129,11 +136,13 @@ def promising(sketches: np.ndarray, across: np.ndarray, band: int, threshold: fl
 
 def _survivors(sketches: np.ndarray, left: np.ndarray, right: np.ndarray, band: int,
                threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    shared = (sketches[left, ROWS * band:ROWS * (band + 1)] == sketches[right, ROWS * band:ROWS * (band + 1)]).all(axis=1)
-    left, right = left[shared], right[shared]
+    if band != ANY_BAND:
+        shared = (sketches[left, ROWS * band:ROWS * (band + 1)] == sketches[right, ROWS * band:ROWS * (band + 1)]).all(axis=1)
+        left, right = left[shared], right[shared]
     equal = sketches[left] == sketches[right]
-    ours = ~equal[:, :ROWS * band].reshape(len(left), band, ROWS).all(axis=2).any(axis=1)
-    left, right, equal = left[ours], right[ours], equal[ours]
+    if band != ANY_BAND:
+        ours = ~equal[:, :ROWS * band].reshape(len(left), band, ROWS).all(axis=2).any(axis=1)
+        left, right, equal = left[ours], right[ours], equal[ours]
     matches = np.zeros(len(left), int)
     for seen, needed in least_matches(threshold):
         matches += equal[:, seen - STEP:seen].sum(axis=1)
@@ -273,7 +282,7 @@ def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
                .withColumn("part", F.xxhash64(F.coalesce("component", "node"))).drop("component"))
     parts = members.groupBy("key", "part").agg(F.count("*").alias("n"))
     largest = parts.groupBy("key").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n")).where("main.n < n")
-    main, rest = (_blocks(n, APART_BLOCK) for n in (F.col("main.n"), F.col("n") - F.col("main.n")))
+    main, rest = (_blocks(n, PAIR_BLOCK) for n in (F.col("main.n"), F.col("n") - F.col("main.n")))
     inside = F.col("part") == F.col("main.part")
     return (members.join(largest, "key")
             .withColumn("own", F.when(inside, _cut("node", main)).otherwise(main + _cut("node", rest)))
@@ -281,11 +290,24 @@ def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
             .select("node", "key", "band", "part", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
 
-def links(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def _large_groups(members: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Units that compare each pair of classes in the groups that have a class in a cut bucket."""
+    cut = members.where(F.col("n") > BLOCK).select("node", F.lit(True).alias("cut")).distinct()
+    rows = groups.join(classes.select("node", "grams"), "node").join(cut, "node", "left")
+    large = (rows.groupBy("component").agg(F.count("*").alias("n"), F.sum("grams").alias("total"), F.count("cut").alias("cut"))
+             .where("cut > 0")
+             .select("component", F.greatest(_blocks(F.col("n"), PAIR_BLOCK), _blocks(F.col("total"), BLOCK_GRAMS)).alias("blocks")))
+    return (rows.join(large, "component").withColumn("own", _cut("node", F.col("blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("node", F.xxhash64("component").alias("key"), F.lit(ANY_BAND).alias("band"), F.xxhash64("node").alias("part"), "own",
+                    F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+
+def links(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD, count_all: bool = True) -> DataFrame:
     """One row per document: doc_id, group_id, n_links and ``set_id``.
 
-    ``group_id`` is the smallest doc_id that can be reached over links.  ``n_links`` counts the documents linked directly; in
-    a bucket of more than ``BLOCK`` different texts, those of the document's block and the representative.
+    ``group_id`` is the smallest doc_id that can be reached over links.  ``n_links`` counts the documents linked directly.
+    The groups alone take less work: without ``count_all``, ``n_links`` only tells whether there are any.
     Documents with equal ``set_id`` have the same n-grams.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -294,7 +316,7 @@ def links(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) ->
         "near-sketches")
     classes = stored(spark, seen.where("n > 0").groupBy("set_a", "set_b").agg(
         F.struct(F.min("doc_id").alias("doc"), F.first("set_a").alias("set")).alias("node"), F.count("*").alias("size"),
-        F.any_value("sketch").alias("sketch")), "near-classes")
+        F.any_value("sketch").alias("sketch"), F.any_value("n").alias("grams")), "near-classes")
     keys = F.array(*[F.xxhash64(F.lit(b), F.substring("sketch", 2 * ROWS * b + 1, 2 * ROWS)) for b in range(BANDS)])
     members = classes.select("node", F.posexplode(keys).alias("band", "key"))
     same = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"same_{i}") for i in (1, 2)]
@@ -312,6 +334,12 @@ def links(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD) ->
         found = found.unionByName(_examine(spark, docs, classes, apart, threshold))
         groups = _components(spark, found)
     counts = found.groupBy(F.struct("doc", "set").alias("node")).agg(F.sum("links").alias("links"))
+    if count_all:
+        large = stored(spark, _large_groups(members, classes, groups), "near-large")
+        if not large.isEmpty():
+            every = (_examine(spark, docs, classes, large, threshold).groupBy(F.struct("doc", "set").alias("node"))
+                     .agg(F.sum("links").alias("every")))
+            counts = counts.join(every, "node", "left").select("node", F.coalesce("every", "links").alias("links"))
     of_class = (classes.join(groups, "node", "left").join(counts, "node", "left")
                 .select("set_a", "set_b", F.coalesce(F.col("component.doc"), F.col("node.doc")).alias("group_id"),
                         (F.col("size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
@@ -328,7 +356,7 @@ def keep_one(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD)
     """
     key = free_name(docs, "row_key")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    found = links(spark, keyed.select(F.col(key).alias("doc_id"), "text"), threshold).where("n_links > 0")
+    found = links(spark, keyed.select(F.col(key).alias("doc_id"), "text"), threshold, count_all=False).where("n_links > 0")
     found = stored(spark, found.select(F.col("doc_id").alias(key), "group_id"), "near-groups")
     ids = keyed.select(key, "doc_id").join(found, key)
     first = ids.groupBy("group_id").agg(F.min(F.struct("doc_id", key)).alias("first")).select(f"first.{key}")
