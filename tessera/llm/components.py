@@ -25,25 +25,35 @@ def _with_least(rows: DataFrame, neighbours: DataFrame, total: int) -> DataFrame
             .unionByName(marked.where("m is null").drop("m").join(least.where(~hub).select("a", "m"), "a")))
 
 
+def _unfinished(edges: DataFrame) -> tuple[int, bool]:
+    """The number of edges (larger node a, smaller node b), and whether they are more than stars around smallest nodes."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end")).select("end.*")
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+    total, more = nodes.agg(F.sum("up"), F.max((F.col("up") > 0) & (F.col("n") > 1))).first()
+    return total or 0, bool(more)
+
+
 def connected(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node in ``edges`` (columns a, b).
 
-    Each round links larger neighbours, then smaller ones, to the smallest neighbour seen, until
-    nothing changes.  Every round is written out, and no node's neighbours are ever gathered.
+    Steps link smaller neighbours and larger ones in turn to the smallest neighbour seen, until each component is a
+    star around its smallest node.  Every step is written out, and no node's neighbours are ever gathered.
     """
     edges = stored(spark, edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "components")
-    now, before = edges.agg(F.count("*"), F.lit(None)).first(), None
-    while now != before:
-        before = now
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = stored(spark, _with_least(both.where("b > a"), both, 2 * now[0])
-                       .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(), "components")
-        # a node's smallest neighbour keeps the node, and takes over its other neighbours
-        small = (_with_least(large, large, now[0])
-                 .select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
-                 .distinct())
-        edges = stored(spark, small, "components")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+    total, more = _unfinished(edges)
+    smaller = True
+    while more:
+        if smaller:
+            # a node's smallest neighbour keeps the node, and takes over its other neighbours
+            step = (_with_least(edges, edges, total)
+                    .select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b")))
+        else:
+            both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            step = _with_least(both.where("b > a"), both, 2 * total).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = stored(spark, step.distinct(), "components")
+        total, more = _unfinished(edges)
+        smaller = not smaller
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -7,8 +7,8 @@ the rest texts are read again, and the similarity is computed from the full sets
 
 A large bucket is cut into blocks, and one class represents it in all of them.  Classes are compared
 inside their block and with the representative, which joins nearly all of a group of near copies in work linear in its
-size.  Then only classes that are still apart are compared across blocks, so no connection is lost.  As links lie
-inside groups, those of a group with a large bucket are counted last, once its classes are known: each pair is compared.
+size.  Then only classes that are still apart are compared across blocks, so no connection is lost.  Together with them,
+each pair of classes inside a group found so far that has a large bucket is compared, so that all its links are counted.
 
 MinHash is a method of chance: two texts right at the threshold share no band, or are dropped early, about 3 times in a million.
 
@@ -213,8 +213,8 @@ def _examine(spark: SparkSession, docs: DataFrame, classes: DataFrame, work: Dat
     """The links inside each unit of ``work`` (node, key, band, part, own, low, high).
 
     Classes with different ``part`` are compared; between two blocks, only those of different blocks.  One row leaves a unit for
-    each linked class: ``doc`` and ``set``, the class ``to_doc`` and ``to_set`` that stands for its group in the unit, and
-    ``links``, the documents it is linked to.
+    each linked class: ``doc`` and ``set``, the class ``to_doc`` and ``to_set`` that stands for its group in the unit (the
+    smallest), ``links``, the documents it is linked to, and the unit's ``band``.
     """
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, UNIT):
@@ -227,7 +227,7 @@ def _examine(spark: SparkSession, docs: DataFrame, classes: DataFrame, work: Dat
     work = stored(spark, work.repartition(*UNIT).sortWithinPartitions(*UNIT).mapInArrow(prune, columns), "near-candidates")
     work = work.withColumn("node", F.struct("doc", "set"))
     wanted = work.select("node").distinct()
-    if wanted.count() <= BROADCAST:
+    if work.count() <= BROADCAST or wanted.count() <= BROADCAST:
         wanted = F.broadcast(wanted)
     # called nondeterministic, the function waits for the join and reads only the texts of candidates
     grams = F.arrow_udf(_grams, "struct<set_a:bigint,grams:binary>").asNondeterministic()
@@ -254,15 +254,23 @@ def _examine(spark: SparkSession, docs: DataFrame, classes: DataFrame, work: Dat
             yield pa.RecordBatch.from_pydict({
                 "doc": rows.column("doc").combine_chunks(), "set": rows.column("set").combine_chunks(),
                 "to_doc": top.column("doc").combine_chunks(), "to_set": top.column("set").combine_chunks(),
-                "links": pa.array((near * rows.column("size").to_numpy()).sum(axis=1).astype(np.int64))})
+                "links": pa.array((near * rows.column("size").to_numpy()).sum(axis=1).astype(np.int64)),
+                "band": pa.array(np.full(len(has), band, np.int32))})
 
-    return stored(spark, work.repartition(*UNIT).sortWithinPartitions(*UNIT).mapInArrow(
-        compare, "doc long, set long, to_doc long, to_set long, links long"), "near-links")
+    return stored(spark, work.repartition(*UNIT).sortWithinPartitions(*UNIT, "doc", "set").mapInArrow(
+        compare, "doc long, set long, to_doc long, to_set long, links long, band int"), "near-links")
 
 
-def _components(spark: SparkSession, found: DataFrame) -> DataFrame:
-    to = F.struct(F.col("to_doc").alias("doc"), F.col("to_set").alias("set"))
-    return connected(spark, found.select(F.struct("doc", "set").alias("a"), to.alias("b")))
+def _pairs(found: DataFrame) -> DataFrame:
+    return found.select(F.struct("doc", "set").alias("a"), F.struct(F.col("to_doc").alias("doc"), F.col("to_set").alias("set")).alias("b"))
+
+
+def _merged(spark: SparkSession, groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``groups`` after ``pairs`` of classes (a, b) have joined some of them, or classes that were in none."""
+    for end in ("a", "b"):
+        pairs = (pairs.join(groups.withColumnRenamed("node", end), end, "left")
+                 .withColumn(end, F.coalesce("component", end)).drop("component"))
+    return connected(spark, groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(pairs))
 
 
 def _cut(number: str, blocks: Column) -> Column:
@@ -292,7 +300,7 @@ def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _large_groups(members: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
     """Units that compare each pair of classes in the groups that have a class in a cut bucket."""
-    cut = members.where(F.col("n") > BLOCK).select("node", F.lit(True).alias("cut")).distinct()
+    cut = members.where(F.col("n") > BLOCK).select("node").distinct().withColumn("cut", F.lit(True))
     rows = groups.join(classes.select("node", "grams"), "node").join(cut, "node", "left")
     large = (rows.groupBy("component").agg(F.count("*").alias("n"), F.sum("grams").alias("total"), F.count("cut").alias("cut"))
              .where("cut > 0")
@@ -328,18 +336,21 @@ def links(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD, co
     everywhere = F.when(F.xxhash64("node", "key") == F.col("head"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("own"))
     work = own.withColumn("low", F.explode(everywhere)).select("node", "key", "band", "part", "own", "low", F.col("low").alias("high"))
     found = _examine(spark, docs, classes, work, threshold)
-    groups = _components(spark, found)
-    apart = stored(spark, _still_apart(members.drop("head"), groups), "near-apart")
-    if not apart.isEmpty():
-        found = found.unionByName(_examine(spark, docs, classes, apart, threshold))
-        groups = _components(spark, found)
+    groups = connected(spark, _pairs(found))
     counts = found.groupBy(F.struct("doc", "set").alias("node")).agg(F.sum("links").alias("links"))
+    # classes of different groups can only be linked in a cut bucket, so no pair is in both kinds of units
+    rest = _still_apart(members.drop("head"), groups)
     if count_all:
-        large = stored(spark, _large_groups(members, classes, groups), "near-large")
-        if not large.isEmpty():
-            every = (_examine(spark, docs, classes, large, threshold).groupBy(F.struct("doc", "set").alias("node"))
-                     .agg(F.sum("links").alias("every")))
-            counts = counts.join(every, "node", "left").select("node", F.coalesce("every", "links").alias("links"))
+        rest = rest.unionByName(_large_groups(members, classes, groups))
+    rest = stored(spark, rest, "near-rest")
+    if not rest.isEmpty():
+        more = _examine(spark, docs, classes, rest, threshold)
+        # a class in a cut bucket meets all others of its group again
+        every = more.groupBy(F.struct("doc", "set").alias("node")).agg(F.sum("links").alias("every"))
+        counts = counts.join(every, "node", "full").select("node", F.coalesce("every", "links").alias("links"))
+        joined = more.where(F.col("band") != ANY_BAND)
+        if not joined.isEmpty():
+            groups = _merged(spark, groups, _pairs(joined).distinct())
     of_class = (classes.join(groups, "node", "left").join(counts, "node", "left")
                 .select("set_a", "set_b", F.coalesce(F.col("component.doc"), F.col("node.doc")).alias("group_id"),
                         (F.col("size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
