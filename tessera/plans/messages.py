Message stream looks up repeats among messages of the same days

Symptom: messages_append_stream shuffled the keys of all stored cells again in every batch, so its shuffle grew faster than the messages.
Evidence: Over nine times the messages, shuffle went from 3 to 61 MB. The lookup shuffled six rows per stored message, and new messages were shuffled a second time as cells.
Fix: Cells keep the day their message was sent. A batch reads only stored keys of its own days, and drops repeats before messages are turned into cells. Parts written without the day are still looked up in full.
Effect: at 1 GB of input CPU 349 -> 382 s, shuffle 0.59 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.98 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 190 -> 102 MB; at 6 GB of input CPU 1246 -> 759 s, shuffle 3.90 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 6.00 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 711 -> 102 MB; with hot keys, at 1 GB of input CPU 378 -> 380 s, shuffle 0.59 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.98 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 190 -> 102 MB.

@@ -9,7 +9,9 @@ limit before the shuffle, so a busy user's inbox is cut to N rows in every task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.timefmt import utc_text
@@ -40,11 +42,13 @@ def message_key(user_id, sent_at, message_id) -> F.Column:
     return F.concat_ws("_", _pad(user_id), _pad(F.unix_micros(sent_at)), _pad(message_id))
 
 
-def message_cells(messages: DataFrame, key_user: str = "recipient_id") -> DataFrame:
+def message_cells(messages: DataFrame, key_user: str = "recipient_id", known: DataFrame | None = None,
+                  keep: Iterable[Column] = ()) -> DataFrame:
     """The cells of each distinct message; a NULL body or name writes no cell.
 
     Row keys start with the recipient's id (an inbox reads as one key range); pass
-    ``key_user="sender_id"`` to key by sender instead (an outbox).
+    ``key_user="sender_id"`` to key by sender instead (an outbox).  Messages whose ``row_key`` is in
+    ``known`` are left out.  ``keep`` has columns of the message that each of its cells repeats.
     """
     columns = {
         "sender:id": F.col("sender_id").cast("string"),
@@ -55,7 +59,10 @@ def message_cells(messages: DataFrame, key_user: str = "recipient_id") -> DataFr
         "content:timestamp": utc_text(F.col("sent_at"), millis=True),
     }
     key = message_key(F.col(key_user), F.col("sent_at"), F.col("message_id"))
-    return row_cells(distinct_messages(messages), columns, [key.alias("row_key")])
+    rows = distinct_messages(messages).withColumn("row_key", key)
+    if known is not None:
+        rows = rows.join(known, "row_key", "left_anti")
+    return row_cells(rows, columns, ["row_key", *keep])
 
 
 def latest_received(messages: DataFrame, n: int = LATEST_N, user_id: int | None = None) -> DataFrame:
