@@ -326,25 +326,30 @@ def links(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD, co
         F.struct(F.min("doc_id").alias("doc"), F.first("set_a").alias("set")).alias("node"), F.count("*").alias("size"),
         F.any_value("sketch").alias("sketch"), F.any_value("n").alias("grams")), "near-classes")
     keys = F.array(*[F.xxhash64(F.lit(b), F.substring("sketch", 2 * ROWS * b + 1, 2 * ROWS)) for b in range(BANDS)])
-    members = classes.select("node", F.posexplode(keys).alias("band", "key"))
+    # most classes are alone in their buckets: bare keys tell which buckets are shared, so few classes reach the steps below
+    shared = classes.select(F.posexplode(keys).alias("band", "key")).groupBy("key", "band").count().where("count > 1").drop("count")
+    members = (classes.select("node.*", F.explode(keys).alias("key")).join(shared, "key")
+               .select(F.struct("doc", "set").alias("node"), "band", "key"))
+    members = stored(spark, members, "near-shared")
     same = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"same_{i}") for i in (1, 2)]
     buckets = (members.groupBy("key", "band").agg(F.count("*").alias("n"), F.min(F.xxhash64("node", "key")).alias("head"), *same)
                .where("n > 1").groupBy("n", "same_1", "same_2").agg(F.min(F.struct("band", "key", "head")).alias("first")))
     members = stored(spark, members.join(buckets.select("first.*", "n"), ["key", "band"]), "near-members")
+    meeting = stored(spark, classes.join(members.select("node").distinct(), "node", "left_semi"), "near-meeting")
     blocks = _blocks(F.col("n"))
     own = members.withColumn("own", _cut("node", blocks)).withColumn("part", F.xxhash64("node"))
     everywhere = F.when(F.xxhash64("node", "key") == F.col("head"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("own"))
     work = own.withColumn("low", F.explode(everywhere)).select("node", "key", "band", "part", "own", "low", F.col("low").alias("high"))
-    found = _examine(spark, docs, classes, work, threshold)
+    found = _examine(spark, docs, meeting, work, threshold)
     groups = connected(spark, _pairs(found))
     counts = found.groupBy(F.struct("doc", "set").alias("node")).agg(F.sum("links").alias("links"))
     # classes of different groups can only be linked in a cut bucket, so no pair is in both kinds of units
     rest = _still_apart(members.drop("head"), groups)
     if count_all:
-        rest = rest.unionByName(_large_groups(members, classes, groups))
+        rest = rest.unionByName(_large_groups(members, meeting, groups))
     rest = stored(spark, rest, "near-rest")
     if not rest.isEmpty():
-        more = _examine(spark, docs, classes, rest, threshold)
+        more = _examine(spark, docs, meeting, rest, threshold)
         # a class in a cut bucket meets all others of its group again
         every = more.groupBy(F.struct("doc", "set").alias("node")).agg(F.sum("links").alias("every"))
         counts = counts.join(every, "node", "full").select("node", F.coalesce("every", "links").alias("links"))
