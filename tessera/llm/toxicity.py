Toxicity: only the sampled texts are read for training, others stay in place

Symptom: op1 shuffled 345 MB over 0.51 GB of documents, though it learns from at most about 12,000 of them.
Evidence: 324 MB of that were texts of 146,838 documents, most without a label or not in the sample, sent to a join that kept 12,039.
Fix: The sample of labelled ids is drawn and written before texts are joined. Its expected size has a fixed limit at any input size, so Spark sends the list to the texts by its own size check. If repeated ids make it long, it is shuffled as before.
Effect: at 0.6 GB of input CPU 409 -> 414 s, shuffle 0.25 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2002 -> 1990 s, shuffle 0.25 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 12.20 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 264 -> 246 s, shuffle 0.11 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -285,9 +285,10 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, documents: in
     share = F.when(F.col("toxic") == 1, documents / per_kind[1]).otherwise(documents / per_kind[0])
     most = documents / min(per_kind[0], per_kind[1])
     spoken = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
+    # written first, so that Spark sees how short the list is and leaves the texts of all other documents where they are
+    picked = stored(spark, known.where(chance < share), "toxicity-picked")
     sample = stored(spark, docs.select("doc_id", "text", spoken.alias("lang")).where((chance < most) & F.col("text").isNotNull())
-                    .join(known, "doc_id").where(chance < share).withColumn("half", F.hash("doc_id") % 2 == 0),
-                    "toxicity-sample")
+                    .join(picked, "doc_id").withColumn("half", F.hash("doc_id") % 2 == 0), "toxicity-sample")
     split = stored(spark, sample.where("half").select("toxic", "lang", F.explode(F.split("text", r"[.!?\n]+")).alias("sentence"))
                    .where("length(sentence) > 2").distinct(), "toxicity-sentences")
     usual = [r["lang"] for r in split.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES - 1).collect()]
